@@ -112,14 +112,14 @@ def like_regex(pattern: Column | str, contains: bool = False) -> Column:
     ``contains`` wraps the pattern in ``%...%``.
     """
     p = F.lower(col(pattern))
-    escaped = F.regexp_replace(p, r"([\\.+*?(){}|$])", r"\\\\$1")
-    escaped = F.regexp_replace(escaped, r"(?<!\[)\^", r"\\\\^")
+    escaped = F.regexp_replace(p, r"([\\.+*?(){}|$])", r"\\$1")
+    escaped = F.regexp_replace(escaped, r"(?<!\[)\^", r"\\^")
     paired = p.rlike(r"^([^\[\]]|\[\^?[^\[\]]+\])*$")
     with_classes = F.regexp_replace(
         F.regexp_replace(escaped, r"%(?![^\[]*\])", ".*"), r"_(?![^\[]*\])", "."
     )
     literal_brackets = F.regexp_replace(
-        F.regexp_replace(F.regexp_replace(escaped, r"([\[\]])", r"\\\\$1"), "%", ".*"),
+        F.regexp_replace(F.regexp_replace(escaped, r"([\[\]])", r"\\$1"), "%", ".*"),
         "_",
         ".",
     )
