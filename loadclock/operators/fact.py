@@ -47,6 +47,9 @@ class Staged:
     jobs: DataFrame
     catalog: DataFrame
     schedules: DataFrame
+    # Loaded paths that repair may draw on; all of the month's loads unless
+    # ``loads`` was narrowed to a subset of files.
+    repair_candidates: DataFrame | None = None
     _lineage: DataFrame | None = None
 
     @classmethod
@@ -77,7 +80,8 @@ class Staged:
 
     def repaired(self, settings: Settings) -> DataFrame:
         deepest = LN.lineage_deepest(self.lineage(settings))
-        return LN.repair_outputs(deepest, self.loads, settings)
+        candidates = self.repair_candidates if self.repair_candidates is not None else self.loads
+        return LN.repair_outputs(deepest, candidates, settings)
 
 
 def _stage_is(stage: str) -> Column:

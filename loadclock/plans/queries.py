@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadclock.operators import fact as FT
+from loadclock.operators import graph
 from loadclock.operators import lineage as LN
 from loadclock.operators import metrics as M
 from loadclock.operators import prepare as P
@@ -447,3 +448,18 @@ def approx_distinct_files(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct loaded files per tenant and month."""
     tables, settings = _run(spark, root)
     return Q.approx_distinct_files(tables["load_log"], settings)
+
+
+# -------------------------------------------------------------------- graph
+
+
+def lineage_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every step path with the chain of steps it belongs to, all dates."""
+    tables, settings = _run(spark, root)
+    return graph.connected_paths(graph.step_edges(tables["step_log"], settings))
+
+
+def lineage_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Step edges that lead back to their own input, all dates."""
+    tables, settings = _run(spark, root)
+    return graph.cycle_edges(graph.step_edges(tables["step_log"], settings))
