@@ -143,7 +143,7 @@ def lineage_deepest(lineage: DataFrame) -> DataFrame:
 
 # Length of the literal text fragment used to find candidate paths for a
 # substring pattern before the full pattern is checked.
-ANCHOR_LENGTH = 6
+ANCHOR_LENGTH = 8
 
 
 def _literal_runs(pattern: Column) -> Column:
@@ -172,24 +172,22 @@ def substring_matches(patterns: DataFrame, paths: DataFrame, anchor_length: int
     pats = patterns.select("tenant", "pattern").distinct().withColumn(
         "_run", _longest_run(F.col("pattern"))
     )
+    # The fragment's last characters: names end in sequence numbers and
+    # extensions, which vary more than their zero-padded beginnings.
     anchored = pats.where(F.length("_run") >= n).select(
-        "tenant", "pattern", F.substring("_run", 1, n).alias("_gram")
+        "tenant", "pattern", F.substring("_run", -n, n).alias("_gram")
     )
     short = pats.where(F.length("_run") < n).select("tenant", "pattern")
     lower_path = F.lower(F.col("path"))
-    grams = paths.select(
-        "tenant",
-        "path",
-        F.explode(
-            F.array_distinct(
-                F.transform(
-                    F.sequence(F.lit(1), F.greatest(F.length(lower_path) - n + 1, F.lit(1))),
-                    lambda i: lower_path.substr(i, F.lit(n)),
-                )
-            )
-        ).alias("_gram"),
+    # One row per start position: splitting k spaces gives k + 1 pieces, so
+    # positions are generated without a per-element lambda.
+    positions = F.split(F.repeat(F.lit(" "), F.greatest(F.length(lower_path) - n, F.lit(0))), " ")
+    grams = paths.select("tenant", "path", F.posexplode(positions).alias("_pos", "_unused")).select(
+        "tenant", "path", lower_path.substr(F.col("_pos") + 1, F.lit(n)).alias("_gram")
+    )
+    via_gram = (
+        grams.join(anchored, ["tenant", "_gram"], "inner").select("tenant", "pattern", "path").distinct()
     )
-    via_gram = grams.join(anchored, ["tenant", "_gram"], "inner").select("tenant", "pattern", "path")
     via_tenant = paths.select("tenant", "path").join(short, ["tenant"], "inner").select(
         "tenant", "pattern", "path"
     )
