@@ -2,10 +2,9 @@
 
 Each constant is a complete query over views named after the input tables.
 Period bounds are placeholders filled by :func:`render` from a
-:class:`~loadclock.settings.Settings`.  The SQL is written the way the
-original reports were (a recursive CTE for lineage, row numbers for
-medians), which is a different method from the Spark jobs, so agreement
-means something.
+:class:`~loadclock.settings.Settings`.  The SQL uses other methods than the
+Spark jobs (a recursive CTE for lineage, row numbers for medians, GLOB for
+patterns), so agreement between the two means something.
 """
 
 from __future__ import annotations
