@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadclock.llm import decontaminate, outliers, shingle_join
+from loadclock.llm import decontaminate, mixing, outliers, shingle_join
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +24,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the words and items it shares with the benchmark."""
     return decontaminate.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the words that the weighted mix takes of it."""
+    return mixing.mix_sizes(table(spark, folder, "documents"))
