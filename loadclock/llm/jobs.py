@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadclock.llm import decontaminate, mixing, outliers, shingle_join
+from loadclock.llm import decontaminate, line_dedup, mixing, outliers, shingle_join
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +29,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the words that the weighted mix takes of it."""
     return mixing.mix_sizes(table(spark, folder, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without lines that repeat, or nearly repeat, an earlier one."""
+    return line_dedup.remove_repeated_lines(table(spark, folder, "documents"))
