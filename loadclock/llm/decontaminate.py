@@ -15,7 +15,7 @@ block's automaton per pass.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -123,7 +123,7 @@ class ItemAutomaton:
                 state = self.nearest[self.link[state]]
 
 
-_compiled: dict[int, ItemAutomaton] = {}
+_compiled: dict[str, ItemAutomaton] = {}
 
 
 def _automaton(items: Broadcast, window: int) -> ItemAutomaton:
@@ -237,8 +237,8 @@ def find_passages(
             StructField("word_spans", longs), StructField("items", ArrayType(StringType())),
         ]
     )
-    for number, block in enumerate(_item_blocks(benchmark, block_words)):
-        shared = rows.sparkSession.sparkContext.broadcast((number, block))
+    for block in _item_blocks(benchmark, block_words):
+        shared = rows.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, block))
         found = found.mapInArrow(partial(_find, items=shared, window=window), schema)
     return found.drop("_bytes")
 

@@ -2,9 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadclock.llm import decontaminate, line_dedup, mixing, outliers, shingle_join
+from loadclock.llm import (
+    decontaminate,
+    language,
+    line_dedup,
+    mixing,
+    outliers,
+    quality_model,
+    shingle_join,
+    token_counts,
+    toxicity,
+)
+from loadclock.llm.labelled import held_out, sample
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +48,36 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without lines that repeat, or nearly repeat, an earlier one."""
     return line_dedup.remove_repeated_lines(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document."""
+    documents = table(spark, folder, "documents")
+    profiles = language.learn_profiles(documents)
+    return language.identify(documents.select("doc_id", held_out(4, 2).alias("held_out"), "text"), profiles)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document."""
+    documents = table(spark, folder, "documents")
+    lexicon = toxicity.learn(sample(documents, table(spark, folder, "labels"), "toxic", toxicity.SAMPLE))
+    rows = documents.select("doc_id", held_out(3, 1).alias("held_out"), "text")
+    return toxicity.score(rows, lexicon).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document."""
+    documents = table(spark, folder, "documents")
+    net = quality_model.train(sample(documents, table(spark, folder, "labels"), "quality", quality_model.SAMPLE))
+    rows = documents.select("doc_id", held_out(3, 1).alias("held_out"), "text")
+    return quality_model.score(rows, net).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_tokens(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Words and word pieces of every document.
+
+    ``model`` is a SentencePiece file; by default ``piece_bpe_32k.model`` in
+    the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    pieces = token_counts.read_vocabulary(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return token_counts.count_tokens(table(spark, folder, "documents").select("doc_id", "text"), pieces)
