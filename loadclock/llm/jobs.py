@@ -17,6 +17,7 @@ from loadclock.llm import (
     shingle_join,
     token_counts,
     toxicity,
+    wrappers,
 )
 from loadclock.llm.labelled import held_out, sample
 
@@ -81,3 +82,8 @@ def document_tokens(spark: SparkSession, folder: str, model: str | None = None)
     """
     pieces = token_counts.read_vocabulary(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return token_counts.count_tokens(table(spark, folder, "documents").select("doc_id", "text"), pieces)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return wrappers.extract_text(table(spark, folder, "pages"))

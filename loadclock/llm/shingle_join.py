@@ -71,7 +71,7 @@ def cell_keys(codes: np.ndarray, threshold: float) -> np.ndarray:
 def _sketch(batches: Iterator[pa.RecordBatch], width: int, threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, names, keys, ends = [], [], [], [0]
-        for codes in shingle_sets(batch.column(1), width):
+        for codes in shingle_sets(batch.column(2), width):
             sizes.append(len(codes))
             names.append(scan.mix(scan.mix(codes).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(codes)))[0])
             if len(codes):
@@ -80,12 +80,12 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int, threshold: float) ->
         flat = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column(0),
+                *batch.columns[:2],
                 pa.array(sizes, pa.int64()),
                 pa.array(np.array(names, np.uint64).view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64))),
             ],
-            ["doc_id", "n_shingles", "set_id", "keys"],
+            ["doc_id", "mark", "n_shingles", "set_id", "keys"],
         )
 
 
@@ -100,28 +100,26 @@ def _shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         )
 
 
-def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row of ``documents``.
+def _grouped_sets(documents: DataFrame, width: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, mark, n_shingles, set_id) of every row, and for each set of
+    n-grams its ``component`` of linked sets and smallest ``doc_id``.
 
-    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.
-    Words are stretches without ASCII white space, A-Z in lower case.  Two
-    documents link when their n-gram sets have a Jaccard similarity of at least
-    ``threshold``; ``component_id`` is the smallest ``doc_id`` that links reach.
-    A text of fewer words than ``width`` is one n-gram; a null text or one
-    without words has none and is its own component.  Repeated rows come back
-    repeated.  A null ``doc_id`` never names a component unless no other can.
+    ``mark`` hashes a row's id and text; rows without n-grams have no set.
     """
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    mark = F.xxhash64("doc_id", "text").alias("mark")
+    texts = documents.select("doc_id", mark, F.col("text").cast("binary").alias("text"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
     sketches = materialize(
         texts.mapInArrow(
             partial(_sketch, width=width, threshold=threshold),
-            f"doc_id {id_type}, n_shingles long, set_id long, keys array<long>",
+            f"doc_id {id_type}, mark long, n_shingles long, set_id long, keys array<long>",
         ),
         "sketches",
     )
     sets = materialize(
-        sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("keys").alias("keys")),
+        sketches.where("n_shingles > 0")
+        .groupBy("set_id")
+        .agg(F.min("doc_id").alias("doc_id"), F.min("mark").alias("mark"), F.min("keys").alias("keys")),
         "sets",
     )
     members = components.shared_buckets(
@@ -129,7 +127,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.7
     )
     candidates = sets.join(members.select(F.col("id").alias("set_id")).distinct(), "set_id", "left_semi")
     chosen = (
-        texts.join(candidates.select("doc_id", "set_id"), "doc_id")
+        texts.join(candidates.select("mark", "set_id"), "mark")
+        .dropDuplicates(["set_id"])
         .select(F.col("set_id").alias("id"), "text")
         .mapInArrow(partial(_shingles, width=width), "id long, shingles array<long>")
     )
@@ -138,22 +137,47 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.7
     def verify(pairs: DataFrame) -> DataFrame:
         x = chosen.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
         y = chosen.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-        shared = F.size(F.array_intersect("x", "y"))
-        return (
-            pairs.join(x, "a")
-            .join(y, "b")
-            .withColumn("shared", shared)
-            .where(F.col("shared") >= F.lit(threshold) * (F.size("x") + F.size("y") - F.col("shared")))
-            .select("a", "b")
-        )
+        both = pairs.join(x, "a").join(y, "b").withColumn("shared", F.size(F.array_intersect("x", "y")))
+        alike = F.col("shared") >= threshold * (F.size("x") + F.size("y") - F.col("shared"))
+        return both.where(alike).select("a", "b")
 
     groups, _ = components.linked_groups(members, verify)
-    named = sets.select("set_id", F.col("doc_id").alias("first")).join(
-        groups.withColumnRenamed("id", "set_id"), "set_id", "left"
-    ).withColumn("component", F.coalesce("component", "set_id"))
-    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = named.join(smallest, "component").select("set_id", "component_id")
-    with_sets = sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
-    return with_sets.join(named, "set_id", "left").select(
+    grouped = sets.select("set_id", "doc_id").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
+    rows = sketches.select(
+        "doc_id", "mark", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id")
+    )
+    return rows, grouped.withColumn("component", F.coalesce("component", "set_id"))
+
+
+def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of every row of ``documents``.
+
+    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.
+    Words are stretches without ASCII white space, A-Z in lower case.  Two
+    documents link when their n-gram sets have a Jaccard similarity of at least
+    ``threshold``; ``component_id`` is the smallest ``doc_id`` that links reach.
+    A text of fewer words than ``width`` is one n-gram; a null text or one
+    without words has none and is its own component.  Repeated rows come back
+    repeated.  A null ``doc_id`` never names a component unless no other can.
+    """
+    rows, grouped = _grouped_sets(documents, width, threshold)
+    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = grouped.join(smallest, "component").select("set_id", "component_id")
+    return rows.join(named, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def keep_one_of_each(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
+    """``documents`` with one row of each group of near copies.
+
+    The row with the smallest id stays.  Documents without words are copies of
+    nothing and stay.  Rows that share both id and text are one document, of
+    which one row stays; rows that share an id alone are judged by their texts.
+    """
+    rows, grouped = _grouped_sets(documents, width, threshold)
+    placed = rows.join(grouped.select("set_id", "component"), "set_id")
+    first = placed.groupBy("component").agg(F.min(F.struct("doc_id", "mark")).alias("first")).select("first.mark")
+    kept = first.union(rows.where("n_shingles = 0").select("mark")).distinct()
+    marked = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("mark"))
+    return marked.join(kept, "mark", "left_semi").dropDuplicates(["mark"]).select("row.*")
