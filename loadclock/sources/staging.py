@@ -5,18 +5,39 @@ cut their lineage by writing a table under the session's checkpoint folder
 and reading it back.  The files live on the storage the cluster names in
 ``spark.checkpoint.dir``, so a lost executor never loses them, and the
 read-back carries exact sizes for adaptive planning.
+
+Inside ``with temporary(spark):`` the tables staged on the way are removed at
+the end, but for those staged with ``result=True``, which pass to the enclosing
+block, if there is one.
 """
 
 from __future__ import annotations
 
 import itertools
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loadclock.settings import ensure_checkpoint_dir
 
 _counter = itertools.count()
+_open_blocks: list[list[str]] = []
+
+
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged inside once the block ends, also by an error."""
+    made: list[str] = []
+    _open_blocks.append(made)
+    try:
+        yield
+    finally:
+        _open_blocks.remove(made)
+        for folder in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def stage_folder(df: DataFrame, label: str) -> str:
@@ -25,9 +46,16 @@ def stage_folder(df: DataFrame, label: str) -> str:
     return f"{base}/stage-{uuid.uuid4().hex[:12]}-{next(_counter)}-{label}"
 
 
-def materialize(df: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet under the checkpoint folder and read it back."""
+def materialize(
+    df: DataFrame, label: str, partition_by: list[str] | None = None, result: bool = False
+) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    ``result`` keeps the table beyond the innermost :func:`temporary` block.
+    """
     path = stage_folder(df, label)
+    if len(_open_blocks) > result:
+        _open_blocks[-1 - result].append(path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -108,3 +108,16 @@ def test_inventory_stream_drops_resent_rows_across_restarts(spark, tmp_folder):
     result = S.run_inventory_dedup(spark, src, out, ckpt)
     assert result.count() == inv.select("auto_id").distinct().count()
     assert result.groupBy("auto_id").count().where("count > 1").count() == 0
+
+
+def test_staged_tables_go_when_their_block_ends(spark):
+    from loadclock.sources.staging import materialize, temporary
+
+    with temporary(spark):
+        with temporary(spark):
+            step = materialize(spark.range(3), "step")
+            kept = materialize(step.where("id > 0"), "kept", result=True)
+            step_files, kept_files = step.inputFiles(), kept.inputFiles()
+        assert kept.count() == 2
+        assert not any(os.path.exists(f.removeprefix("file://")) for f in step_files)
+    assert not any(os.path.exists(f.removeprefix("file://")) for f in kept_files)
