@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from loadclock.sources.staging import materialize
+from loadclock.sources.staging import materialize, temporary
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -23,35 +23,35 @@ def connected(edges: DataFrame) -> DataFrame:
     the graph shrinks to stars in a number of rounds that grows with the
     logarithm of the longest chain.
     """
-    edges = materialize(
-        edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).where("hi <> lo").distinct(),
-        "links",
-    )
-    seen = None
-    while True:
-        both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
-            edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
-        )
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = (
-            both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+    spark = edges.sparkSession
+    with temporary(spark):
+        edges = materialize(
+            edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).where("hi <> lo").distinct(),
+            "links",
         )
-        lowest = large.groupBy("hi").agg(F.min("lo").alias("m"))
-        small = (
-            large.join(lowest, "hi")
-            .select(F.explode(F.array(F.struct("hi", F.col("m").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")))).alias("e"))
-            .select("e.*")
-            .where("hi <> lo")
-            .distinct()
-        )
-        edges = materialize(small, "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
-    return edges.select(F.col("hi").alias("id"), F.col("lo").alias("component")).union(
-        edges.select(F.col("lo").alias("id"), F.col("lo").alias("component")).distinct()
+        seen = None
+        while (state := _state(edges)) != seen:
+            seen = state
+            edges = materialize(_tie(edges), "links")
+        stars = edges.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+        centres = edges.select(F.col("lo").alias("id"), F.col("lo").alias("component")).distinct()
+        return materialize(stars.union(centres), "groups", result=True)
+
+
+def _state(edges: DataFrame) -> Row:
+    return edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+
+
+def _tie(edges: DataFrame) -> DataFrame:
+    """Tie larger, then smaller neighbours of every id to its smallest one."""
+    both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
+        edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    large = both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+    lowest = large.groupBy("hi").agg(F.min("lo").alias("m"))
+    ends = F.array(F.struct("hi", F.col("m").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")))
+    return large.join(lowest, "hi").select(F.explode(ends).alias("e")).select("e.*").where("hi <> lo").distinct()
 
 
 #: Places in a bucket, as factors, whose members are compared in one round.
@@ -65,8 +65,8 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     return materialize(members.where("members > 1").select("key", "id", "place"), "buckets")
 
 
-def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Components and tested links of the ids that share a bucket.
+def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(id, component) of the linked ids among those that share a bucket.
 
     ``members`` comes from :func:`shared_buckets`; ``verify`` keeps the pairs
     (a, b) that truly link.  In the first round every member of a bucket is
@@ -75,25 +75,23 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
     component, and buckets that have become one component are left out.  So
     every pair of a bucket is either tested or already connected, and a large
     bucket of alike members costs one comparison each.
-
-    Returns (id, component) for linked ids, and the links found (a, b).
     """
     start, end = 1, 2
-    links = groups = None
+    tried = groups = None
     while True:
         first = members.where((F.col("place") >= start) & (F.col("place") < end))
         pairs = first.alias("x").join(members.alias("y"), "key").where("x.place < y.place")
         if groups is not None:
             pairs = pairs.where("x.component <> y.component")
         pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-        if links is not None:
+        if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "pairs")
-        tried = pairs if links is None else tried.union(pairs)
+        tried = pairs if tried is None else tried.union(pairs)
         found = materialize(verify(pairs), "found")
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            groups = connected(links)
+        if groups is None or not found.isEmpty():
+            # Components so far stand for all links found before.
+            groups = connected(found if groups is None else found.union(groups.toDF("a", "b")))
         members = (
             members.select("key", "id", "place")
             .join(groups, "id", "left")
@@ -107,4 +105,4 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
         members = materialize(members.join(open_keys.select("key"), "key", "left_semi"), "buckets")
         start, end = end, end * GROWTH
         if members.isEmpty():
-            return groups, links
+            return groups

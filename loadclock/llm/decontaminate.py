@@ -239,7 +239,7 @@ def find_passages(
     )
     for block in _item_blocks(benchmark, block_words):
         shared = rows.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, block))
-        found = found.mapInArrow(partial(_find, items=shared, window=window), schema)
+        found = found.transform(scan.map_texts, partial(_find, items=shared, window=window), schema)
     return found.drop("_bytes")
 
 
@@ -288,7 +288,7 @@ def remove_passages(
     )
     found = found.where(hit <= coverage * F.col("n_words"))
     spans = found.select(F.col("row.text").cast("binary").alias("text"), "byte_spans", "row")
-    cut = spans.mapInArrow(_cut, StructType([StructField("row", found.schema["row"].dataType)]).add("cut", "binary"))
+    cut = spans.transform(scan.map_texts, _cut, StructType([StructField("row", found.schema["row"].dataType)]).add("cut", "binary"))
     return cut.select(
         *(F.col("cut").cast("string").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns)
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 from pyspark.sql.window import Window
 
+from loadclock.llm import scan
 from loadclock.llm.labelled import held_out
 
 PROFILE = 400
@@ -74,7 +75,7 @@ def learn_profiles(documents: DataFrame, per_language: int = SAMPLE) -> dict[str
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    counts = rows.where(place < share[F.col("lang")]).select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
+    counts = rows.where(place < share[F.col("lang")]).select("lang", "text").transform(scan.map_texts, _count, "lang string, gram long, n long")
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("rank", F.row_number().over(order))
     profiles: dict[str, list[int]] = {}
@@ -119,4 +120,4 @@ def identify(rows: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
     """
     others = [f for f in rows.schema.fields if f.name != "text"]
     schema = StructType([*others]).add("lang_pred", StringType()).add("score", DoubleType())
-    return rows.select(*(f.name for f in others), "text").mapInArrow(partial(_predict, profiles=profiles), schema)
+    return rows.select(*(f.name for f in others), "text").transform(scan.map_texts, partial(_predict, profiles=profiles), schema)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from loadclock.llm import scan
-from loadclock.sources.staging import materialize
+from loadclock.sources.staging import materialize, temporary
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_marks", "n_capitals"]
 STATISTICS = ["word_length", "symbols", "marks", "capitals", "duplicate_lines", "repeated_words"]
@@ -93,7 +93,7 @@ def text_counts(rows: DataFrame) -> DataFrame:
     """
     others = [f for f in rows.schema.fields if f.name != "text"]
     schema = StructType([*others, *(StructField(c, LongType()) for c in COUNTS)])
-    return rows.select(*(f.name for f in others), F.col("text").cast("binary")).mapInArrow(_count, schema)
+    return rows.select(*(f.name for f in others), F.col("text").cast("binary")).transform(scan.map_texts, _count, schema)
 
 
 def base_failed() -> Column:
@@ -197,7 +197,7 @@ def fit_rules(counts: DataFrame) -> DataFrame:
     group = F.when(F.col("rows") >= LEAST_ROWS, F.col("part")).otherwise(_part("lang"))
     parts = materialize(parts.withColumn("group", group).drop("rows", "lang"), "parts")
     vectors = materialize(passed.drop("lang").join(parts, "part").select("group", _vector().alias("x")), "vectors")
-    return materialize(parts.join(robust_estimates(vectors), "group").drop("group"), "rules")
+    return materialize(parts.join(robust_estimates(vectors), "group").drop("group"), "rules", result=True)
 
 
 def _verdict(counts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -231,6 +231,7 @@ def keep_documents(documents: DataFrame) -> DataFrame:
     shuffled.
     """
     part = _part_of("lang", "source").alias("part")
-    rules = fit_rules(materialize(text_counts(documents.select("lang", part, "text")), "counts"))
+    with temporary(documents.sparkSession):
+        rules = fit_rules(materialize(text_counts(documents.select("lang", part, "text")), "counts"))
     rows = documents.select(F.struct("*").alias("row"), part, "text")
     return _verdict(text_counts(rows), rules).where("kept").select("row.*")

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from loadclock.llm import scan
+
 HOP, WIDTH = 8, 16
 VECTOR, FILTERS = 4, 32
 #: Most labelled texts to train on, and passes over them.
@@ -119,4 +121,4 @@ def score(rows: DataFrame, net: Network) -> DataFrame:
     """
     others = [f for f in rows.schema.fields if f.name != "text"]
     schema = StructType([*others]).add("score", DoubleType())
-    return rows.select(*(f.name for f in others), F.col("text").cast("binary")).mapInArrow(partial(_score, net=net), schema)
+    return rows.select(*(f.name for f in others), F.col("text").cast("binary")).transform(scan.map_texts, partial(_score, net=net), schema)

@@ -9,18 +9,36 @@ Python object.  Two different stretches share a hash with odds of about one in
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 18
+#: Rows that pass to a Python task at once; whole texts can be long.
+BATCH_ROWS = 500
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
 
+def map_texts(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``rows.mapInArrow`` with batches small enough for whole texts.
+
+    Lowers the session's ``spark.sql.execution.arrow.maxRecordsPerBatch`` to
+    ``BATCH_ROWS`` if it is higher.
+    """
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(rows.sparkSession.conf.get(limit)) <= BATCH_ROWS:
+        rows.sparkSession.conf.set(limit, str(BATCH_ROWS))
+    return rows.mapInArrow(function, schema)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of unsigned 64-bit values (a one-to-one map)."""
     x = x ^ (x >> np.uint64(33))
@@ -57,8 +75,8 @@ ALPHANUMERIC[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]
 STARTS_CHARACTER = (np.arange(256) & 0xC0) != 0x80
 
 
-def blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Split a binary column into row ranges of about ``BLOCK_BYTES``.
+def blocks(column: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Split a binary column into row ranges of about ``size`` bytes.
 
     Yields the first row, the row after the last, the bytes, and the rows'
     offsets in them.  Nulls read as empty; one long text is never cut.
@@ -72,7 +90,7 @@ def blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.nd
     data = np.frombuffer(held, np.uint8) if held is not None else np.zeros(0, np.uint8)
     low = 0
     while low < len(column):
-        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + BLOCK_BYTES, "right")) - 1)
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
         yield low, high, data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
         low = high
 

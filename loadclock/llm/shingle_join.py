@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadclock.llm import components, scan
-from loadclock.sources.staging import materialize
+from loadclock.sources.staging import materialize, temporary
 
 CELLS = 32
 #: Sets larger than this name a cell only by two n-grams or more, since many
@@ -110,8 +110,8 @@ def _grouped_sets(documents: DataFrame, width: int, threshold: float) -> tuple[D
     texts = documents.select("doc_id", mark, F.col("text").cast("binary").alias("text"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
     sketches = materialize(
-        texts.mapInArrow(
-            partial(_sketch, width=width, threshold=threshold),
+        texts.transform(
+            scan.map_texts, partial(_sketch, width=width, threshold=threshold),
             f"doc_id {id_type}, mark long, n_shingles long, set_id long, keys array<long>",
         ),
         "sketches",
@@ -130,7 +130,7 @@ def _grouped_sets(documents: DataFrame, width: int, threshold: float) -> tuple[D
         texts.join(candidates.select("mark", "set_id"), "mark")
         .dropDuplicates(["set_id"])
         .select(F.col("set_id").alias("id"), "text")
-        .mapInArrow(partial(_shingles, width=width), "id long, shingles array<long>")
+        .transform(scan.map_texts, partial(_shingles, width=width), "id long, shingles array<long>")
     )
     chosen = materialize(chosen, "shingles")
 
@@ -141,7 +141,7 @@ def _grouped_sets(documents: DataFrame, width: int, threshold: float) -> tuple[D
         alike = F.col("shared") >= threshold * (F.size("x") + F.size("y") - F.col("shared"))
         return both.where(alike).select("a", "b")
 
-    groups, _ = components.linked_groups(members, verify)
+    groups = components.linked_groups(members, verify)
     grouped = sets.select("set_id", "doc_id").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
     rows = sketches.select(
         "doc_id", "mark", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id")
@@ -160,12 +160,14 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.7
     without words has none and is its own component.  Repeated rows come back
     repeated.  A null ``doc_id`` never names a component unless no other can.
     """
-    rows, grouped = _grouped_sets(documents, width, threshold)
-    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("set_id", "component_id")
-    return rows.join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    with temporary(documents.sparkSession):
+        rows, grouped = _grouped_sets(documents, width, threshold)
+        smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+        named = grouped.join(smallest, "component").select("set_id", "component_id")
+        found = rows.join(named, "set_id", "left").select(
+            "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        )
+        return materialize(found, "near-duplicates", result=True)
 
 
 def keep_one_of_each(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -175,9 +177,11 @@ def keep_one_of_each(documents: DataFrame, width: int = 5, threshold: float = 0.
     nothing and stay.  Rows that share both id and text are one document, of
     which one row stays; rows that share an id alone are judged by their texts.
     """
-    rows, grouped = _grouped_sets(documents, width, threshold)
-    placed = rows.join(grouped.select("set_id", "component"), "set_id")
-    first = placed.groupBy("component").agg(F.min(F.struct("doc_id", "mark")).alias("first")).select("first.mark")
-    kept = first.union(rows.where("n_shingles = 0").select("mark")).distinct()
+    with temporary(documents.sparkSession):
+        rows, grouped = _grouped_sets(documents, width, threshold)
+        placed = rows.join(grouped.select("set_id", "component"), "set_id")
+        first = placed.groupBy("component").agg(F.min(F.struct("doc_id", "mark")).alias("first")).select("first.mark")
+        kept = first.union(rows.where("n_shingles = 0").select("mark")).distinct()
+        kept = materialize(kept, "kept-documents", result=True)
     marked = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("mark"))
     return marked.join(kept, "mark", "left_semi").dropDuplicates(["mark"]).select("row.*")

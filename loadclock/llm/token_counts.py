@@ -19,6 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructType
 
+from loadclock.llm import scan
+
 #: Stands before the first character of a word in the vocabulary.
 WORD_START = "▁"
 #: Counts of different words that a task remembers.
@@ -133,4 +135,4 @@ def count_tokens(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
     others = [f for f in rows.schema.fields if f.name != "text"]
     schema = StructType([*others]).add("n_words", LongType()).add("n_tokens", LongType())
     count = partial(_count, name=uuid.uuid4().hex, vocabulary=shared)
-    return rows.select(*(f.name for f in others), "text").mapInArrow(count, schema)
+    return rows.select(*(f.name for f in others), "text").transform(scan.map_texts, count, schema)

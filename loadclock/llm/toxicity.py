@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructType
 
+from loadclock.llm import scan
+
 #: Most labelled texts that the lexicon is learnt from.
 SAMPLE = 6_000
 #: Toxic texts that must speak for a stem, and the stems' lengths.
@@ -178,4 +180,4 @@ def score(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     """
     others = [f for f in rows.schema.fields if f.name != "text"]
     schema = StructType([*others]).add("score", DoubleType())
-    return rows.select(*(f.name for f in others), "text").mapInArrow(partial(_score, lexicon=lexicon), schema)
+    return rows.select(*(f.name for f in others), "text").transform(scan.map_texts, partial(_score, lexicon=lexicon), schema)

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from loadclock.llm import scan
 from loadclock.sources.staging import materialize
 
 _TOKEN = re.compile(
@@ -240,8 +241,8 @@ def infer_wrappers(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     parts, then the parts' wrappers, so no task gets all outlines of a host.
     """
     outlines = materialize(
-        pages.select("host", "html").mapInArrow(
-            _outline, "host string, wrapper string, slots array<struct<path: string, text: long, size: long, linked: long>>"
+        pages.select("host", "html").transform(
+            scan.map_texts, _outline, "host string, wrapper string, slots array<struct<path: string, text: long, size: long, linked: long>>"
         ),
         "outlines",
     )
@@ -291,4 +292,4 @@ def extract_text(pages: DataFrame) -> DataFrame:
     _, labels = infer_wrappers(rows)
     found = rows.join(labels, "host", "left").select("page_id", "url", "html", "article")
     schema = StructType([found.schema["page_id"], found.schema["url"]]).add("text", StringType())
-    return found.mapInArrow(_extract, schema).withColumn("n_chars", F.length("text").cast("long"))
+    return found.transform(scan.map_texts, _extract, schema).withColumn("n_chars", F.length("text").cast("long"))
