@@ -58,7 +58,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in zip(batch.column(0), batch.column(1)):
             grams, counts = ngram_counts(text.as_py())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang.as_py()] * len(grams)), pa.array(grams.view(np.int64)), pa.array(counts)],
+                [
+                    pa.array([lang.as_py()] * len(grams), pa.string()), pa.array(grams.view(np.int64), pa.int64()),
+                    pa.array(counts, pa.int64()),
+                ],
                 ["lang", "gram", "n"],
             )
 
