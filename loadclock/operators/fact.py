@@ -75,7 +75,7 @@ class Staged:
     def lineage(self, settings: Settings) -> DataFrame:
         """The traced lineage; computed (and written) once per staged run."""
         if self._lineage is None:
-            self._lineage = LN.trace_lineage(self.steps, settings.max_depth)
+            self._lineage = LN.trace_lineage(self.steps)
         return self._lineage
 
     def repaired(self, settings: Settings) -> DataFrame:

@@ -39,20 +39,13 @@ def lineage_edges(prepared_steps: DataFrame) -> DataFrame:
     )
 
 
-def _same_edge(a: str, b: str) -> Column:
-    cond = F.lit(True)
-    for c in LINEAGE_EDGE_COLUMNS:
-        cond = cond & F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))
-    return cond
-
-
-def trace_lineage(prepared_steps: DataFrame, max_depth: int = 100) -> DataFrame:
+def trace_lineage(prepared_steps: DataFrame) -> DataFrame:
     """Every (edge, level, root) a chain of steps reaches.
 
     Each edge starts a chain at level 1 with its own input as root.  An edge
     whose input equals a reached edge's output is reached one level deeper
-    with that root.  A self-loop (output equal to input) is kept but never
-    extends itself.  A chain that leads back to its own root is a cycle and
+    with that root.  A step that rewrites its file in place (output equal to
+    input) is kept, but steps in place never extend each other.  A chain that leads back to its own root is a cycle and
     raises :class:`LineageCycleError` naming the tenants.
     """
     edges = materialize(lineage_edges(prepared_steps), "lineage-edges")
@@ -70,12 +63,12 @@ def trace_lineage(prepared_steps: DataFrame, max_depth: int = 100) -> DataFrame:
     depth = 1
     while True:
         a, b = frontier.alias("a"), edges.alias("b")
-        self_loop = F.col("a._in_key") == F.col("a._out_key")
+        in_place = (F.col("a._in_key") == F.col("a._out_key")) & (F.col("b._in_key") == F.col("b._out_key"))
         step = a.where(F.col("a._out_key").isNotNull()).join(
             b,
             (F.col("a.tenant") == F.col("b.tenant")) & (F.col("a._out_key") == F.col("b._in_key")),
             "inner",
-        ).where(~(self_loop & _same_edge("a", "b")))
+        ).where(~F.coalesce(in_place, F.lit(False)))
         nxt = step.select(
             *[F.col(f"b.{c}").alias(c) for c in LINEAGE_EDGE_COLUMNS],
             F.lit(depth + 1).alias("level"),
@@ -92,10 +85,9 @@ def trace_lineage(prepared_steps: DataFrame, max_depth: int = 100) -> DataFrame:
         ).first()
         if stats["n"] == 0:
             break
-        if stats["cycles"] or depth + 1 >= max_depth:
-            bad = nxt if not stats["cycles"] else nxt.where(F.col("_out_key") == F.col("_root_key"))
-            tenants = [r["tenant"] for r in bad.select("tenant").distinct().limit(50).collect()]
-            raise LineageCycleError(tenants)
+        if stats["cycles"]:
+            bad = nxt.where(F.col("_out_key") == F.col("_root_key"))
+            raise LineageCycleError([r["tenant"] for r in bad.select("tenant").distinct().collect()])
         levels.append(nxt)
         frontier = nxt
         depth += 1
@@ -141,9 +133,9 @@ def lineage_deepest(lineage: DataFrame) -> DataFrame:
     )
 
 
-# Length of the literal text fragment used to find candidate paths for a
-# substring pattern before the full pattern is checked.
-ANCHOR_LENGTH = 8
+# Lengths of the literal text that joins patterns to paths: each pattern uses
+# the greatest that its longest fragment has.
+PIECE_LENGTHS = (0, 1, 2, 4, 8, 12, 16, 24, 32)
 
 
 def _literal_runs(pattern: Column) -> Column:
@@ -157,41 +149,33 @@ def _longest_run(pattern: Column) -> Column:
     return F.element_at(F.array_sort(ranked), 1)["run"]
 
 
-def substring_matches(patterns: DataFrame, paths: DataFrame, anchor_length: int = ANCHOR_LENGTH) -> DataFrame:
+def substring_matches(patterns: DataFrame, paths: DataFrame) -> DataFrame:
     """All (tenant, pattern, path) where ``path LIKE '%pattern%'``.
 
     ``patterns`` has (tenant, pattern); ``paths`` has (tenant, path).  A
-    pattern can only match a path that contains its longest literal fragment,
-    so both sides are joined on a fixed-length piece of that fragment (every
-    piece of every path on one side, one piece per pattern on the other) and
-    then checked with the full pattern.  Patterns whose fragments are all
-    shorter than ``anchor_length`` are checked against every path of their
-    tenant.  The result is exact either way.
+    pattern can only match a path that contains its longest literal fragment.
+    Both sides are joined on the end of that fragment, since names end in
+    sequence numbers and extensions, and then checked with the full pattern.
+    Paths are cut only into the lengths that their tenant's patterns use.
     """
-    n = anchor_length
-    pats = patterns.select("tenant", "pattern").distinct().withColumn(
-        "_run", _longest_run(F.col("pattern"))
-    )
-    # The fragment's last characters: names end in sequence numbers and
-    # extensions, which vary more than their zero-padded beginnings.
-    anchored = pats.where(F.length("_run") >= n).select(
-        "tenant", "pattern", F.substring("_run", -n, n).alias("_gram")
+    run = _longest_run(F.col("pattern"))
+    fits = F.greatest(F.lit(0), *(F.when(F.length("_run") >= n, n) for n in PIECE_LENGTHS))
+    pats = (
+        patterns.select("tenant", "pattern").distinct().withColumn("_run", run).withColumn("_n", fits)
+        .select("tenant", "pattern", "_n", F.expr("right(_run, _n)").alias("_piece"))
     )
-    short = pats.where(F.length("_run") < n).select("tenant", "pattern")
+    lengths = pats.select("tenant", "_n").distinct()
     lower_path = F.lower(F.col("path"))
     # One row per start position: splitting k spaces gives k + 1 pieces, so
     # positions are generated without a per-element lambda.
-    positions = F.split(F.repeat(F.lit(" "), F.greatest(F.length(lower_path) - n, F.lit(0))), " ")
-    grams = paths.select("tenant", "path", F.posexplode(positions).alias("_pos", "_unused")).select(
-        "tenant", "path", lower_path.substr(F.col("_pos") + 1, F.lit(n)).alias("_gram")
-    )
-    via_gram = (
-        grams.join(anchored, ["tenant", "_gram"], "inner").select("tenant", "pattern", "path").distinct()
-    )
-    via_tenant = paths.select("tenant", "path").join(short, ["tenant"], "inner").select(
-        "tenant", "pattern", "path"
+    last = F.when(F.col("_n") > 0, F.greatest(F.length(lower_path) - F.col("_n"), F.lit(0))).otherwise(0)
+    positions = F.split(F.repeat(F.lit(" "), last), " ")
+    pieces = (
+        paths.select("tenant", "path").join(lengths, "tenant")
+        .select("tenant", "path", "_n", F.posexplode(positions).alias("_pos", "_unused"))
+        .select("tenant", "path", "_n", lower_path.substr(F.col("_pos") + 1, F.col("_n")).alias("_piece"))
     )
-    candidates = via_gram.unionByName(via_tenant)
+    candidates = pieces.join(pats, ["tenant", "_n", "_piece"]).select("tenant", "pattern", "path").distinct()
     return candidates.where(X.matches_like(F.col("path"), F.col("pattern"), contains=True))
 
 

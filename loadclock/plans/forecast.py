@@ -7,6 +7,8 @@ month being scored never leaks into its own training data.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -25,22 +27,20 @@ def month_index(period: F.Column) -> F.Column:
     return (F.year(period) * 12 + F.month(period) - 1).cast("double")
 
 
-def forecast_mean(trend: DataFrame) -> DataFrame:
+def forecast_mean(trend: DataFrame, month: dt.date) -> DataFrame:
     """Per tenant and frequency: least-squares line through monthly mean days,
-    evaluated at the month after the last one seen.  One month of history
-    forecasts its own value."""
+    evaluated at ``month``.  One month of history forecasts its own value."""
     x, y = month_index(F.col("period")), F.col("mean_days").cast("double")
     g = trend.groupBy("tenant", F.lower("frequency").alias("_k")).agg(
         F.min("frequency").alias("frequency"),
         F.count(F.lit(1)).alias("months_used"),
         F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"),
-        F.max("period").alias("last_period"),
     )
     n = F.col("months_used").cast("double")
     var = F.col("sxx") - F.col("sx") * F.col("sx") / n
     slope = F.when(var > 0, (F.col("sxy") - F.col("sx") * F.col("sy") / n) / var).otherwise(F.lit(0.0))
     intercept = F.col("sy") / n - slope * F.col("sx") / n
-    nxt = F.add_months(F.col("last_period"), 1)
+    nxt = F.lit(month)
     return g.select(
         "tenant", "frequency", "months_used",
         nxt.alias("forecast_period"),
@@ -49,9 +49,10 @@ def forecast_mean(trend: DataFrame) -> DataFrame:
 
 
 def load_delay_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Next month's mean days per tenant and frequency from October to
-    December 2024."""
-    return forecast_mean(monthly.monthly_trend(spark, root))
+    """Mean days per tenant and frequency of the month after the reported one,
+    from that month and the two before it."""
+    month = add_months(Settings.from_session(spark).period_start, 1)
+    return forecast_mean(monthly.monthly_trend(spark, root), month)
 
 
 def risk_features(fact: DataFrame, ola: DataFrame, default_days: int) -> DataFrame:

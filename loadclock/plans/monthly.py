@@ -10,23 +10,25 @@ make.
 from __future__ import annotations
 
 import datetime as dt
-import re
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from loadclock import schemas
 from loadclock.functions import expressions as X
 from loadclock.operators import fact as FT
+from loadclock.operators import lineage as LN
 from loadclock.operators import metrics as M
 from loadclock.operators import prepare as P
 from loadclock.operators import quality as Q
 from loadclock.operators import report as R
 from loadclock.settings import Settings, add_months
 from loadclock.sources import sinks, text
-from loadclock.sources.staging import materialize, stage_folder
+from loadclock.sources.staging import materialize, remove, stage_folder
 from loadclock.sources.tables import Tables, conform
 
 
@@ -39,8 +41,8 @@ def _fresh(spark: SparkSession, label: str) -> str:
 
 
 def slug(tenant: str) -> str:
-    """A folder-safe name for a tenant."""
-    return re.sub(r"[^A-Za-z0-9]+", "_", tenant).strip("_").lower()
+    """A folder name for a tenant that no other tenant has."""
+    return quote(tenant, safe="")
 
 
 # ------------------------------------------------------------- the report
@@ -90,31 +92,20 @@ def export_report(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- targets
 
 
-# Targets are one row per frequency; more than this many means the table is
-# not a target table.
-MAX_TARGETS = 1000
-
-
-def tenant_targets(tenants: DataFrame, ola: DataFrame) -> DataFrame:
-    """One row per (active tenant, target).  The target table is checked for
-    duplicates and for its size bound, then attached to every tenant as an
-    array column, so the tenant rows stay distributed."""
-    targets = M.checked_targets(ola).select("frequency", "days").limit(MAX_TARGETS + 1).collect()
-    if len(targets) > MAX_TARGETS:
-        raise ValueError(f"more than {MAX_TARGETS} turnaround targets")
-    literal = F.array(
-        *[F.struct(F.lit(r["frequency"]).alias("frequency"), F.lit(r["days"]).cast("int").alias("days"))
-          for r in targets]
-    ) if targets else F.array().cast("array<struct<frequency:string,days:int>>")
-    rows = P.active_tenants(tenants).select("tenant", F.explode(literal).alias("t"))
-    return rows.select("tenant", "t.frequency", "t.days")
+TARGETS_SCHEMA = StructType([
+    StructField("frequency", StringType()), StructField("days", IntegerType()), StructField("tenant", StringType()),
+])
 
 
 def publish_targets(tables: Tables, store: str) -> DataFrame:
-    """Replace each active tenant's target table (one partition per tenant)."""
-    rows = tenant_targets(tables["tenants"], tables["ola"])
-    sinks.write_partitions(rows, store, ("tenant",))
-    return tables.spark.read.parquet(store).select("tenant", "frequency", "days")
+    """Replace each active tenant's target table (one folder per tenant).
+
+    Targets are checked for duplicates before anything is written.  With no
+    targets left, tenants end up with none."""
+    targets = M.checked_targets(tables["ola"]).select("frequency", "days")
+    for row in P.active_tenants(tables["tenants"]).select("tenant").collect():
+        targets.write.mode("overwrite").parquet(f"{store}/tenant={slug(row['tenant'])}")
+    return tables.spark.read.schema(TARGETS_SCHEMA).parquet(store).select("tenant", "frequency", "days")
 
 
 def publish_ola_targets(spark: SparkSession, root: str) -> DataFrame:
@@ -140,10 +131,9 @@ def fact_for(tables: Tables, settings: Settings, tenants: list[str] | None = Non
 def refresh_slice(tables: Tables, settings: Settings, tenant: str, store: str) -> DataFrame:
     """Rebuild one tenant's fact for one month and replace only that
     (tenant, period) partition of the stored fact."""
-    fresh = fact_for(tables, settings, [tenant])
-    sinks.write_fact(fresh, store, settings)
+    sinks.write_slice(fact_for(tables, settings, [tenant]), store, tenant, settings)
     period = settings.period_start
-    stored = tables.spark.read.parquet(store)
+    stored = sinks.read_fact(tables.spark, store)
     return stored.where((F.col("tenant") == tenant) & (F.col("period") == F.lit(period))).select(
         *schemas.FACT_COLUMNS
     )
@@ -171,15 +161,18 @@ def backfill(tables: Tables, settings: Settings, first_month: dt.date, last_mont
     return out.select("period", *schemas.FACT_COLUMNS)
 
 
-DEFAULT_BACKFILL = (dt.date(2024, 10, 1), dt.date(2024, 12, 1))
+def recent_months(settings: Settings, months: int = 3) -> tuple[dt.date, dt.date]:
+    """First and last of the months up to the reported one."""
+    return add_months(settings.period_start, 1 - months), settings.period_start
 
 
 def turnaround_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """October to December 2024, written one partition per tenant and month."""
+    """The reported month and the two before it, written one partition per
+    tenant and month."""
     tables, settings = _run(spark, root)
     store = _fresh(spark, "backfill")
-    backfill(tables, settings, *DEFAULT_BACKFILL).write.partitionBy("tenant", "period").parquet(store)
-    return spark.read.parquet(store).select("period", *schemas.FACT_COLUMNS)
+    backfill(tables, settings, *recent_months(settings)).write.partitionBy("tenant", "period").parquet(store)
+    return sinks.read_fact(spark, store).select("period", *schemas.FACT_COLUMNS)
 
 
 def trend(backfilled: DataFrame) -> DataFrame:
@@ -205,13 +198,15 @@ def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------- restartable monthly run
 
-_DONE_SCHEMA = StructType([StructField("tenant", StringType()), StructField("batch", StringType())])
+_DONE_SCHEMA = StructType([StructField(c, StringType()) for c in ("tenant", "batch", "as_of")])
 
 
-def completed_tenants(spark: SparkSession, run_root: str) -> DataFrame:
-    """Tenants recorded as complete in a run folder, with their batch."""
+def completed_tenants(spark: SparkSession, run_root: str, settings: Settings) -> DataFrame:
+    """Tenants recorded as complete for the month in a run folder, with their
+    batch."""
     try:
-        return spark.read.schema(_DONE_SCHEMA).json(f"{run_root}/_completed")
+        marks = spark.read.schema(_DONE_SCHEMA).json(f"{run_root}/_completed")
+        return marks.where(F.col("as_of") == str(settings.period_start))
     except Exception:
         return spark.createDataFrame([], _DONE_SCHEMA)
 
@@ -227,7 +222,7 @@ def resume_report(tables: Tables, settings: Settings, run_root: str, batch_size:
     """
     spark = tables.spark
     active = [r["tenant"] for r in P.active_tenants(tables["tenants"]).select("tenant").collect()]
-    done = {r["tenant"] for r in completed_tenants(spark, run_root).select("tenant").collect()}
+    done = {r["tenant"] for r in completed_tenants(spark, run_root, settings).select("tenant").collect()}
     pending = sorted(t for t in active if t not in done)
     size = batch_size or max(len(pending), 1)
     batches = [pending[i:i + size] for i in range(0, len(pending), size)]
@@ -237,9 +232,9 @@ def resume_report(tables: Tables, settings: Settings, run_root: str, batch_size:
         folder = f"{run_root}/batches/{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}-{n}"
         rows = M.ola_report(fact_for(tables, settings, batch), tables["ola"], settings.default_ola_days)
         rows.write.parquet(folder)
-        marks = spark.createDataFrame([(t, folder) for t in batch], _DONE_SCHEMA)
+        marks = spark.createDataFrame([(t, folder, str(settings.period_start)) for t in batch], _DONE_SCHEMA)
         marks.coalesce(1).write.mode("append").json(f"{run_root}/_completed")
-    marks = completed_tenants(spark, run_root).dropDuplicates(["tenant"]).collect()
+    marks = completed_tenants(spark, run_root, settings).dropDuplicates(["tenant"]).collect()
     if {r["tenant"] for r in marks} < set(active):
         return None
     by_batch: dict[str, list[str]] = {}
@@ -298,6 +293,7 @@ def stage_tenants(spark: SparkSession, tenants: DataFrame, reader, staging_root:
                 counts.append(spark.read.parquet(f"{base}/{name}").count())
             return [(row["tenant"], n, c, "ok") for n, c in zip(tables, counts)]
         except Exception:
+            remove(spark, base)
             return [(row["tenant"], n, 0, "failed") for n in tables]
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -315,15 +311,26 @@ def stage_tenants(spark: SparkSession, tenants: DataFrame, reader, staging_root:
 
 
 def ingest_tenant_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Stage each active tenant's logs from the shared extracts and report
-    one status row per tenant and table."""
+    """Stage the active tenants' logs, which share one extract, in one pass
+    per log; one status row per tenant and table.  A log that can't be read
+    fails all tenants, and nothing stays staged."""
     tables = Tables(spark, root)
-
-    def reader(row, name: str) -> DataFrame:
-        return tables[name].where(F.col("tenant") == row["tenant"])
-
-    status, _ = stage_tenants(spark, tables["tenants"], reader, _fresh(spark, "tenant-staging"))
-    return status
+    active = P.active_tenants(tables["tenants"]).select("tenant").distinct()
+    staging, counts, status = _fresh(spark, "tenant-staging"), [], "ok"
+    try:
+        for name in schemas.LOG_TABLES:
+            rows = conform(tables[name], schemas.SOURCES[name]).join(active, "tenant", "left_semi")
+            rows.write.partitionBy("tenant").parquet(f"{staging}/{name}")
+            stored = spark.read.schema(schemas.SOURCES[name]).parquet(f"{staging}/{name}")
+            counts.append(stored.groupBy("tenant").agg(F.count("*").alias("n")).select("tenant", F.lit(name).alias("table_name"), "n"))
+    except Exception:
+        remove(spark, staging)
+        counts, status = [], "failed"
+    names = active.select("tenant", F.explode(F.array(*map(F.lit, schemas.LOG_TABLES))).alias("table_name"))
+    found = reduce(DataFrame.union, counts, spark.createDataFrame([], "tenant string, table_name string, n long"))
+    return names.join(found, ["tenant", "table_name"], "left").select(
+        "tenant", "table_name", F.coalesce("n", F.lit(0)).cast("long").alias("rows_read"), F.lit(status).alias("status")
+    )
 
 
 # ------------------------------------------------------- export files
@@ -342,15 +349,23 @@ def convert_line_endings(spark: SparkSession, root: str) -> DataFrame:
 def upsert_late_loads(stored: DataFrame, tables: Tables, settings: Settings, new_loads: DataFrame) -> DataFrame:
     """Merge newly logged loads into a stored month fact.
 
-    ``tables`` already holds every load (old and new).  Files touched by the
-    new loads are rebuilt from all of their load rows; their old fact rows
-    are replaced and every other stored row is kept as it is.  Repair still
-    draws on all of the month's loaded paths, so rebuilt rows equal those of
-    a full rebuild.
+    ``tables`` already holds every load (old and new).  New loads can also
+    change which file a step without a logged output is taken to have written.
+    So the files named by new loads, and those whose repaired step appears,
+    goes or changes, are rebuilt from all of their load rows; every other
+    stored row is kept as it is.  The result equals a full rebuild.
     """
-    key = X.text_key("file_path")
-    touched = P.period_loads(new_loads, settings).select("tenant", key.alias("_k")).distinct()
+    key = X.strip_token_key("file_path", settings.fixed_token)
     staged = FT.Staged.build(tables, settings)
+    earlier = tables["load_log"].join(new_loads.select("load_id").distinct(), "load_id", "left_anti")
+    before = P.collapse_loads(P.only_active(earlier, tables["tenants"]), settings)
+    after = materialize(staged.repaired(settings), "repaired")
+    deepest = LN.lineage_deepest(staged.lineage(settings))
+    old = materialize(LN.repair_outputs(deepest, before, settings), "repaired-before")
+    changed = after.exceptAll(old).union(old.exceptAll(after)).select("tenant", X.text_key("out_path").alias("_k"))
+    touched = materialize(
+        P.period_loads(new_loads, settings).select("tenant", key.alias("_k")).union(changed).distinct(), "touched"
+    )
     staged.repair_candidates = staged.loads
     staged.loads = staged.loads.withColumn("_k", key).join(touched, ["tenant", "_k"], "left_semi").drop("_k")
     fresh = FT.fact_columns(FT.fact_rows(staged, settings), settings).select(*schemas.FACT_COLUMNS)

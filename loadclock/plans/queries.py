@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadclock import schemas
 from loadclock.operators import fact as FT
 from loadclock.operators import graph
 from loadclock.operators import lineage as LN
@@ -21,6 +22,8 @@ from loadclock.operators import prepare as P
 from loadclock.operators import quality as Q
 from loadclock.operators import report as R
 from loadclock.settings import Settings, add_months
+from loadclock.sources import sinks
+from loadclock.sources.staging import materialize, stage_folder
 from loadclock.sources.tables import Tables
 
 
@@ -87,7 +90,7 @@ def pair_by_name_size(spark: SparkSession, root: str) -> DataFrame:
 def trace_lineage(spark: SparkSession, root: str) -> DataFrame:
     """Every level and root each processing step is reached at."""
     tables, settings = _run(spark, root)
-    return LN.trace_lineage(P.prepare_steps(tables["step_log"], settings), settings.max_depth)
+    return LN.trace_lineage(P.prepare_steps(tables["step_log"], settings))
 
 
 def lineage_deepest(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +102,7 @@ def repair_outputs(spark: SparkSession, root: str) -> DataFrame:
     """Deepest lineage with missing outputs filled from loaded paths."""
     tables, settings = _run(spark, root)
     steps = P.prepare_steps(tables["step_log"], settings)
-    deepest = LN.lineage_deepest(LN.trace_lineage(steps, settings.max_depth))
+    deepest = LN.lineage_deepest(LN.trace_lineage(steps))
     return LN.repair_outputs(deepest, P.collapse_loads(tables["load_log"], settings), settings)
 
 
@@ -164,14 +167,21 @@ def schedule_by_pattern(spark: SparkSession, root: str) -> DataFrame:
     return FT.schedule_by_pattern(staged, settings)
 
 
+def _stored(fact: DataFrame) -> DataFrame:
+    """Store a fact in a new folder of the checkpoint location."""
+    return sinks.write_fact(fact, stage_folder(fact, "fact-store"), Settings.from_session(fact.sparkSession))
+
+
 def turnaround_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The month's turnaround fact in calendar hours."""
-    return _fact(spark, root)[0]
+    """The month's turnaround fact in calendar hours, stored by tenant and
+    period; returns the stored rows."""
+    return _stored(_fact(spark, root)[0])
 
 
 def turnaround_fact_weekend(spark: SparkSession, root: str) -> DataFrame:
-    """The month's fact with weekend landings starting on Monday 00:00."""
-    return _fact(spark, root, weekend=True)[0]
+    """The month's fact with weekend landings starting on Monday 00:00, stored
+    by tenant and period; returns the stored rows."""
+    return _stored(_fact(spark, root, weekend=True)[0])
 
 
 def lineage_root_origin(spark: SparkSession, root: str) -> DataFrame:
@@ -369,9 +379,12 @@ def coverage_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tenant_readiness(spark: SparkSession, root: str) -> DataFrame:
-    """Per active tenant: server, database and procedure count."""
+    """Per active tenant: server, database and procedure count, written as a
+    CSV file with a header."""
     tables, settings = _run(spark, root)
-    return Q.tenant_readiness(tables["tenants"], tables["routines"], settings.procedure_name)
+    readiness = Q.tenant_readiness(tables["tenants"], tables["routines"], settings.procedure_name)
+    sinks.write_csv(readiness, stage_folder(readiness, "readiness"), single_file=True)
+    return readiness
 
 
 def dedup_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -380,9 +393,10 @@ def dedup_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_inputs(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected log rows with their reason."""
+    """Rejected log rows with their reason, as written to a quarantine table;
+    :func:`loadclock.operators.quality.split_valid` passes the others on."""
     t = Tables(spark, root)
-    return Q.rejected_rows({n: t[n] for n in ("load_log", "inventory", "step_log", "job_log")})
+    return materialize(Q.rejected_rows({n: t[n] for n in schemas.LOG_TABLES}), "quarantine")
 
 
 def catalog_gaps(spark: SparkSession, root: str) -> DataFrame:

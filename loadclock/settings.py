@@ -71,7 +71,6 @@ class Settings:
     excluded_job_function: str = "SSIS Package"
     fixed_token: str = "_fixed.txt"
     default_ola_days: int = 5
-    max_depth: int = 100
     # Include loads started after 00:00 on the last day of the month.
     full_last_day: bool = False
     # "step" measures from the input of the last step, "root" from the first
@@ -169,10 +168,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError(
         "spark.checkpoint.dir is not set; name a folder on shared storage"
     )
-
-
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint location for staged tables."""
-    base = ensure_checkpoint_dir(spark)
-    stamp = dt.datetime.now().strftime("%Y%m%d%H%M%S%f")
-    return f"{base.rstrip('/')}/{name}-{stamp}-{os.getpid()}"

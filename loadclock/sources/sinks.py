@@ -4,18 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
+from loadclock import schemas
 from loadclock.settings import Settings
-
-
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("tenant",), fmt: str = "parquet") -> None:
-    """Replace a derived table, partitioned by tenant."""
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+from loadclock.sources.staging import materialize, temporary
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
@@ -33,10 +28,42 @@ def with_period(df: DataFrame, settings: Settings) -> DataFrame:
     return df.withColumn("period", F.lit(settings.period_start).cast("date"))
 
 
-def write_fact(fact: DataFrame, path: str, settings: Settings) -> None:
-    """Store a month's fact partitioned by tenant and period, replacing only
-    the (tenant, period) partitions it holds."""
-    write_partitions(with_period(fact, settings), path, ("tenant", "period"))
+STORED_FACT = StructType([*schemas.FACT.fields, StructField("period", DateType())])
+
+
+def slice_folder(spark: SparkSession, path: str, tenant: str, settings: Settings) -> str:
+    """Folder of one tenant's fact of the reported month in a stored fact."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    parts = (("tenant", tenant), ("period", str(settings.period_start)))
+    return "/".join([path.rstrip("/"), *(names.getPartitionPathString(name, value) for name, value in parts)])
+
+
+def write_slice(fact: DataFrame, path: str, tenant: str, settings: Settings) -> None:
+    """Replace one tenant's stored fact of the month, also by no rows at all."""
+    fact.drop("tenant").write.mode("overwrite").parquet(slice_folder(fact.sparkSession, path, tenant, settings))
+
+
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """A stored fact with its declared types: tenants stay text."""
+    return spark.read.schema(STORED_FACT).parquet(path)
+
+
+def write_fact(fact: DataFrame, path: str, settings: Settings) -> DataFrame:
+    """Store a month's fact partitioned by tenant and period; returns it as
+    stored.  Other periods are untouched, and tenants that have no rows in the
+    month any more lose theirs."""
+    spark = fact.sparkSession
+    with temporary(spark):
+        fact = materialize(fact.select(*schemas.FACT_COLUMNS), "fact")
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        known = []
+        if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+            stored = read_fact(spark, path).where(F.col("period") == F.lit(settings.period_start))
+            known = stored.select("tenant").distinct().join(fact, "tenant", "left_anti").collect()
+        write_partitions(with_period(fact, settings), path, ("tenant", "period"))
+        for row in known:
+            write_slice(fact.limit(0), path, row["tenant"], settings)
+    return read_fact(spark, path).where(F.col("period") == F.lit(settings.period_start)).select(*schemas.FACT_COLUMNS)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

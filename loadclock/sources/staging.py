@@ -26,6 +26,12 @@ _counter = itertools.count()
 _open_blocks: list[list[str]] = []
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def temporary(spark: SparkSession) -> Iterator[None]:
     """Remove what is staged inside once the block ends, also by an error."""
@@ -36,8 +42,7 @@ def temporary(spark: SparkSession) -> Iterator[None]:
     finally:
         _open_blocks.remove(made)
         for folder in made:
-            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            remove(spark, folder)
 
 
 def stage_folder(df: DataFrame, label: str) -> str:

@@ -42,7 +42,7 @@ def crlf_exports(export_files: DataFrame) -> DataFrame:
 
 
 def write_exports(converted: DataFrame, out_root: str) -> None:
-    """Write each converted file as ``<out_root>/<dated folder>/<file_name>``
+    """Write each converted file as ``<out_root>/<folder>/<file_name>``
     with its exact bytes (UTF-8).  The source rows are not touched."""
     root = out_root.rstrip("/")
 
@@ -61,8 +61,9 @@ def write_exports(converted: DataFrame, out_root: str) -> None:
             for export_id, folder, name, body in zip(
                 pdf["export_id"], pdf["folder"], pdf["file_name"], pdf["body_out"]
             ):
-                dated = folder.replace("\\", "/").rstrip("/").split("/")[-1] or "root"
-                target_dir = f"{base}/{dated}"
+                # The whole folder, so that files of one name stay apart.
+                parts = [p for p in folder.replace("\\", "/").replace(":", "").split("/") if p not in ("", ".", "..")]
+                target_dir = "/".join([base, *parts])
                 filesystem.create_dir(target_dir, recursive=True)
                 data = (body or "").encode("utf-8")
                 with filesystem.open_output_stream(f"{target_dir}/{name}") as stream:

@@ -32,17 +32,14 @@ def with_event_time(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn("_event_time", F.col(column).cast("timestamp"))
 
 
-def load_turnaround_counts(loads: DataFrame, inventory: DataFrame, settings: Settings,
-                           late_days: int = 40) -> DataFrame:
+def load_turnaround_counts(loads: DataFrame, inventory: DataFrame, settings: Settings) -> DataFrame:
     """Streaming: per tenant and month of load start, loads with a path and
-    loads whose path has an inventory landing.  Each ``load_id`` counts once
-    (repeats within ``late_days`` of its start are dropped)."""
+    loads whose path has an inventory landing.  Each ``load_id`` counts once,
+    however late it or its repeats arrive; the state holds every id."""
     token = settings.excluded_load_token.lower()
     path = P.loaded_path(loads)
     keyed = (
-        with_event_time(loads, "load_start")
-        .withWatermark("_event_time", f"{late_days} days")
-        .dropDuplicatesWithinWatermark(["load_id"])
+        loads.dropDuplicates(["load_id"])
         .withColumn("_p", path)
         .where(F.col("_p").isNotNull() & ~F.lower(F.col("_p")).contains(token))
         .withColumn("_k", X.text_key(X.normalize_path("_p", settings.path_prefixes)))
@@ -60,10 +57,11 @@ def load_turnaround_counts(loads: DataFrame, inventory: DataFrame, settings: Set
 
 
 def run_load_turnaround(spark: SparkSession, load_folder: str, inventory: DataFrame, settings: Settings,
-                        out: str, checkpoint: str) -> DataFrame:
+                        out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the counting stream over everything that has arrived and keep the
     latest totals in ``out``; returns them."""
-    counts = load_turnaround_counts(read_stream(spark, load_folder, "load_log", 1), inventory, settings)
+    loads = read_stream(spark, load_folder, "load_log", files_per_batch)
+    counts = load_turnaround_counts(loads, inventory, settings)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
@@ -90,10 +88,11 @@ def inventory_dedup_stream(inventory: DataFrame, late_days: int = 30) -> DataFra
     )
 
 
-def run_inventory_dedup(spark: SparkSession, folder: str, out: str, checkpoint: str) -> DataFrame:
+def run_inventory_dedup(spark: SparkSession, folder: str, out: str, checkpoint: str,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Append newly arrived, not yet seen inventory rows to ``out``."""
     query = (
-        inventory_dedup_stream(read_stream(spark, folder, "inventory", 1))
+        inventory_dedup_stream(read_stream(spark, folder, "inventory", files_per_batch))
         .writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", checkpoint)
@@ -106,15 +105,13 @@ def run_inventory_dedup(spark: SparkSession, folder: str, out: str, checkpoint:
 
 
 def breach_alerts(loads: DataFrame, inventory: DataFrame, catalog: DataFrame, ola: DataFrame,
-                  settings: Settings, late_days: int = 40) -> DataFrame:
-    """Streaming: one alert per loaded file whose hours from its RAW landing
+                  settings: Settings) -> DataFrame:
+    """Streaming: one alert per loaded file, however late its load arrives, whose hours from its RAW landing
     to load end exceed its schedule's target (whole days over the target)."""
     token = settings.excluded_load_token.lower()
     path = P.loaded_path(loads)
     arriving = (
-        with_event_time(loads, "load_start")
-        .withWatermark("_event_time", f"{late_days} days")
-        .withColumn("_p", path)
+        loads.withColumn("_p", path)
         .where(F.col("_p").isNotNull() & ~F.lower(F.col("_p")).contains(token))
         .withColumn("file_path", X.normalize_path("_p", settings.path_prefixes))
         .withColumn("_fkey", X.text_key("file_path"))
@@ -131,16 +128,17 @@ def breach_alerts(loads: DataFrame, inventory: DataFrame, catalog: DataFrame, ol
         "ola_days", F.coalesce("ola_days", F.lit(settings.default_ola_days))
     ).withColumn("tat_hours", X.hours_between("raw_landed_at", "load_end"))
     breached = scored.where(X.int_div("tat_hours", F.lit(24)) > F.col("ola_days"))
-    return breached.dropDuplicatesWithinWatermark(["tenant", "_fkey"]).select(
+    return breached.dropDuplicates(["tenant", "_fkey"]).select(
         "tenant", "file_path", "map_name", F.col("c_schedule").alias("schedule"), "raw_landed_at",
         "load_end", "tat_hours", "ola_days",
     )
 
 
 def run_breach_alerts(spark: SparkSession, load_folder: str, inventory: DataFrame, catalog: DataFrame,
-                      ola: DataFrame, settings: Settings, out: str, checkpoint: str) -> DataFrame:
+                      ola: DataFrame, settings: Settings, out: str, checkpoint: str,
+                      files_per_batch: int | None = None) -> DataFrame:
     """Append new alerts to ``out`` as loads arrive."""
-    alerts = breach_alerts(read_stream(spark, load_folder, "load_log", 1), inventory, catalog, ola, settings)
+    alerts = breach_alerts(read_stream(spark, load_folder, "load_log", files_per_batch), inventory, catalog, ola, settings)
     query = (
         alerts.writeStream.format("parquet")
         .option("path", out)

@@ -32,7 +32,7 @@ def test_resume_after_interruption_equals_clean_run(spark, tmp_folder):
     t = tables(spark)
     run = os.path.join(tmp_folder, "run")
     assert monthly.resume_report(t, SETTINGS, run, batch_size=5, max_batches=2) is None
-    done = monthly.completed_tenants(spark, run).count()
+    done = monthly.completed_tenants(spark, run, SETTINGS).count()
     assert done == 10
     final = monthly.resume_report(t, SETTINGS, run, batch_size=5)
     clean = M.ola_report(FT.turnaround(t, SETTINGS), t["ola"])
@@ -89,9 +89,9 @@ def test_crlf_is_idempotent_and_written_by_name(spark, tmp_folder):
     assert {r.export_id: r.body_out for r in twice.collect()} == {k: v[0] for k, v in got.items()}
     out = os.path.join(tmp_folder, "out")
     text.write_exports(once, out)
-    with open(os.path.join(out, "2024-12-01", "a.csv"), "rb") as fh:
+    with open(os.path.join(out, "d", "2024-12-01", "a.csv"), "rb") as fh:
         assert fh.read() == b"x\r\ny\r\nz\r\n"
-    assert os.path.exists(os.path.join(out, "2024-12-02", "e.csv"))
+    assert os.path.exists(os.path.join(out, "d", "2024-12-02", "e.csv"))
 
 
 def test_inventory_stream_drops_resent_rows_across_restarts(spark, tmp_folder):
