@@ -55,7 +55,7 @@ def _tie(edges: DataFrame) -> DataFrame:
 
 
 #: Places in a bucket, as factors, whose members are compared in one round.
-GROWTH = 8
+GROWTH = 32
 
 
 def shared_buckets(buckets: DataFrame) -> DataFrame:
