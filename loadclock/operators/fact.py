@@ -73,9 +73,9 @@ class Staged:
         return P.pair_by_name_size(self.inventory)
 
     def lineage(self, settings: Settings) -> DataFrame:
-        """The traced lineage; computed (and written) once per staged run."""
+        """The steps' deepest chains; computed (and written) once per staged run."""
         if self._lineage is None:
-            self._lineage = LN.trace_lineage(self.steps)
+            self._lineage = LN.deepest_chains(self.steps)
         return self._lineage
 
     def repaired(self, settings: Settings) -> DataFrame:

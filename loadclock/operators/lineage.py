@@ -10,6 +10,8 @@ executor only repeats one level.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,6 +99,50 @@ def trace_lineage(prepared_steps: DataFrame) -> DataFrame:
     return out.select(*LINEAGE_COLUMNS)
 
 
+def deepest_chains(prepared_steps: DataFrame) -> DataFrame:
+    """Every step once, with the length of the longest chain that ends in it
+    and the smallest first file of the chains of that length.
+
+    These are the rows of :func:`trace_lineage` that :func:`lineage_deepest`
+    can choose, without listing every root of every step.  Steps are taken off
+    in layers: a step is ready once no step that feeds it is left, so its layer
+    is its level.  Steps that never become ready lie on or behind a cycle,
+    which raises :class:`LineageCycleError`.
+    """
+    columns = [*LINEAGE_EDGE_COLUMNS, "_in_key", "_out_key"]
+    left = materialize(
+        lineage_edges(prepared_steps).select(
+            *columns, F.lit(False).alias("_ready"),
+            F.col("in_file_name").alias("root_name"), F.col("in_path").alias("root_path"),
+        ),
+        "lineage-edges",
+    )
+    in_place = F.coalesce(F.col("_in_key") == F.col("_out_key"), F.lit(False))
+    ready, root = F.col("_ready"), F.struct("root_name", "root_path")
+    layers = []
+    while True:
+        # Steps in place never feed each other, so they have figures of their own.
+        feeds = left.where(F.col("_out_key").isNotNull()).groupBy("tenant", F.col("_out_key").alias("_in_key")).agg(
+            F.bool_or(~ready).alias("_waits"), F.min(F.when(ready, root)).alias("_root"),
+            F.bool_or(~ready & ~in_place).alias("_waits_moved"),
+            F.min(F.when(ready & ~in_place, root)).alias("_root_moved"),
+        )
+        waits = F.when(in_place, F.col("_waits_moved")).otherwise(F.col("_waits"))
+        found = F.when(in_place, F.col("_root_moved")).otherwise(F.col("_root"))
+        left = (
+            left.where(~ready).select(*columns).join(feeds, ["tenant", "_in_key"], "left")
+            .withColumn("_found", F.coalesce(found, F.struct(F.col("in_file_name").alias("root_name"), F.col("in_path").alias("root_path"))))
+            .select(*columns, (~F.coalesce(waits, F.lit(False))).alias("_ready"), "_found.root_name", "_found.root_path")
+        )
+        left = materialize(left, f"lineage-layer-{len(layers) + 1}")
+        stats = left.agg(F.count(F.lit(1)).alias("n"), F.count_if(ready).alias("ready")).first()
+        if stats["n"] and not stats["ready"]:
+            raise LineageCycleError([r["tenant"] for r in left.select("tenant").distinct().collect()])
+        layers.append(left.where(ready).withColumn("level", F.lit(len(layers) + 1)).select(*LINEAGE_COLUMNS))
+        if stats["n"] == stats["ready"]:
+            return reduce(DataFrame.union, layers)
+
+
 def lineage_deepest(lineage: DataFrame) -> DataFrame:
     """The deepest row per (tenant, output, dataset, input), paths compared
     case-insensitively without trailing spaces and NULLs grouped together.

@@ -131,15 +131,18 @@ def collapse_loads(load_log: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def prepare_steps(step_log: DataFrame, settings: Settings) -> DataFrame:
-    """Processing steps started after the look-back start, with their input
-    and output paths; the FTP inventory step is not a processing step."""
+def period_steps(step_log: DataFrame, settings: Settings) -> DataFrame:
+    """Processing steps started after the look-back start; the FTP inventory
+    step is not a processing step."""
     lo = ntz(settings.lookback_ts(settings.step_lookback_days))
-    p = settings.path_prefixes
     fn = F.col("function_name")
-    return step_log.where(
-        (F.col("started_at") > lo) & fn.isNotNull() & (fn != settings.excluded_step_function)
-    ).select(
+    return step_log.where((F.col("started_at") > lo) & fn.isNotNull() & (fn != settings.excluded_step_function))
+
+
+def prepare_steps(step_log: DataFrame, settings: Settings) -> DataFrame:
+    """The period's processing steps with their input and output paths."""
+    p = settings.path_prefixes
+    return period_steps(step_log, settings).select(
         "tenant",
         "dataset_id",
         "function_name",

@@ -55,6 +55,8 @@ LOAD_LOG = _schema(
     ("load_id", L), ("tenant", S), ("file_name", S), ("source_name", S), ("file_size", L),
     ("map_name", S), ("records_written", L), ("load_start", T), ("load_end", T),
 )
+RELAY_LOG = STEP_LOG
+LATE_LOADS = StructType([*LOAD_LOG.fields, StructField("delivered_at", T)])
 EXPORT_FILES = _schema(("export_id", L), ("folder", S), ("file_name", S), ("body", S))
 
 SOURCES: dict[str, StructType] = {
@@ -68,6 +70,8 @@ SOURCES: dict[str, StructType] = {
     "step_log": STEP_LOG,
     "job_log": JOB_LOG,
     "load_log": LOAD_LOG,
+    "relay_log": RELAY_LOG,
+    "late_loads": LATE_LOADS,
     "export_files": EXPORT_FILES,
 }
 
