@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -29,17 +29,18 @@ def connected(edges: DataFrame) -> DataFrame:
             edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).where("hi <> lo").distinct(),
             "links",
         )
-        seen = None
-        while (state := _state(edges)) != seen:
-            seen = state
+        while not _stars(edges):
             edges = materialize(_tie(edges), "links")
         stars = edges.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
         centres = edges.select(F.col("lo").alias("id"), F.col("lo").alias("component")).distinct()
         return materialize(stars.union(centres), "groups", result=True)
 
 
-def _state(edges: DataFrame) -> Row:
-    return edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+def _stars(edges: DataFrame) -> bool:
+    """Whether every id hangs on one smaller id that hangs on none."""
+    ends = F.array(F.struct(F.col("hi").alias("id"), F.lit(1).alias("up")), F.struct(F.col("lo").alias("id"), F.lit(0).alias("up")))
+    ids = edges.select(F.explode(ends).alias("e")).groupBy("e.id").agg(F.sum("e.up").alias("ups"), F.min("e.up").alias("least"))
+    return not ids.where("ups > 1 or (ups = 1 and least = 0)").count()
 
 
 def _tie(edges: DataFrame) -> DataFrame:
