@@ -7,11 +7,14 @@ shared checkpoint folder, so a lost executor costs one round at most.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from loadclock.llm.scan import mix
 from loadclock.sources.staging import materialize, temporary
 
 
@@ -66,11 +69,38 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     return materialize(members.where("members > 1").select("key", "id", "place"), "buckets")
 
 
-def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+#: Words of 64 bits in a parity sketch.
+SKETCH_WORDS = 8
+
+
+def parity_sketches(row: np.ndarray, codes: np.ndarray, rows: int) -> np.ndarray:
+    """A sketch for each of ``rows`` sets, in which every member flips one bit.
+
+    ``row`` and ``codes`` name each set's distinct members once.
+    """
+    bits = SKETCH_WORDS * 64
+    bit = (mix(codes) >> np.uint64(32)).astype(np.int64) % bits
+    odd = np.bincount(row * bits + bit, minlength=rows * bits) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(rows, bits), axis=1).view(np.int64)
+
+
+def can_be_alike(threshold: float) -> Column:
+    """False for members x and y whose sketches rule out the Jaccard similarity.
+
+    Their sketches differ in no more bits than the sets (of ``size`` members)
+    differ in members, so no pair that is similar enough is lost.
+    """
+    x, y = F.col("x.sketch"), F.col("y.sketch")
+    apart = reduce(Column.__add__, (F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(SKETCH_WORDS)))
+    return apart * (1 + threshold) <= (F.col("x.size") + F.col("y.size")) * (1 - threshold) + 1e-6
+
+
+def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame], possible: Column | None = None) -> DataFrame:
     """(id, component) of the linked ids among those that share a bucket.
 
-    ``members`` comes from :func:`shared_buckets`; ``verify`` keeps the pairs
-    (a, b) that truly link.  In the first round every member of a bucket is
+    ``members`` comes from :func:`shared_buckets`, with any further columns;
+    ``possible`` tells by the columns of two members, x and y, whether they can
+    link at all, and ``verify`` keeps the pairs (a, b) that truly link.  In the first round every member of a bucket is
     compared with its first member only.  Later rounds take the next members
     in turn, against those later members that are not yet in the same
     component, and buckets that have become one component are left out.  So
@@ -82,6 +112,8 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
     while True:
         first = members.where((F.col("place") >= start) & (F.col("place") < end))
         pairs = first.alias("x").join(members.alias("y"), "key").where("x.place < y.place")
+        if possible is not None:
+            pairs = pairs.where(possible)
         if groups is not None:
             pairs = pairs.where("x.component <> y.component")
         pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
@@ -94,7 +126,7 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
             # Components so far stand for all links found before.
             groups = connected(found if groups is None else found.union(groups.toDF("a", "b")))
         members = (
-            members.select("key", "id", "place")
+            members.drop("component")
             .join(groups, "id", "left")
             .withColumn("component", F.coalesce("component", "id"))
         )
