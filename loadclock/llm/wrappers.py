@@ -8,7 +8,9 @@ inside.  The result is a union-free regular expression, the host's wrapper.
 
 Its text slots are then labelled: slots in menus, headers, footers, side bars,
 notices, adverts, forms and comments, slots whose text never changes and slots
-that are mostly links are the template's; the others hold the article.
+that are mostly links are the template's; the others can hold the article.  Each
+page's text comes from those in its article element, else in its main element,
+else from all of them.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -179,24 +182,37 @@ def slots(wrapper: Wrapper, path: tuple[str, ...] = ()) -> Iterator[str]:
             yield from slots(item[1:], (*path, item[0][0]))
 
 
+@lru_cache(maxsize=1 << 14)
+def standing(path: str) -> int | None:
+    """2 for a slot in an article element, 1 for one in a main element, 0 for
+    one in neither; None for the template's."""
+    elements = path.split("/")
+    inside = next((i for i, e in enumerate(elements) if e in ("article", "main")), None)
+    # An article's own header holds its title.
+    outer = [e for i, e in enumerate(elements) if not (e == "header" and inside is not None and i > inside)]
+    if any(e in TEMPLATE_TAGS or "." in e for e in outer):
+        return None
+    return 2 if "article" in elements else int(inside is not None)
+
+
 def article_slots(wrapper: Wrapper, fixed: set[str], links: set[str]) -> list[str]:
-    """Slots that hold the article, given those with one text or mostly links.
+    """Slots that can hold an article, given those with one text or mostly links.
+
+    Fixed texts and links inside an article or main element belong to it.
+    """
+    found = ((path, standing(path)) for path in dict.fromkeys(slots(wrapper)))
+    return [path for path, level in found if level or (level == 0 and path not in fixed and path not in links)]
+
+
+def article_blocks(page: Page, chosen: set[str]) -> list[Block]:
+    """The page's blocks in the chosen slots, of the innermost kind it has.
 
-    Where a wrapper has an article or main element, only slots inside count,
-    and its own fixed texts and links belong to it.
+    If the page has an article element, or else a main element, only blocks
+    inside count, whatever other pages of its host have.
     """
-    own = []
-    for path in dict.fromkeys(slots(wrapper)):
-        elements = path.split("/")
-        inside = next((i for i, e in enumerate(elements) if e in ("article", "main")), None)
-        # An article's own header holds its title.
-        outer = [e for i, e in enumerate(elements) if not (e == "header" and inside is not None and i > inside)]
-        if not any(e in TEMPLATE_TAGS or "." in e for e in outer):
-            own.append((path, inside is not None, "article" in elements))
-    for level in (2, 1):
-        if any(x[level] for x in own):
-            return [x[0] for x in own if x[level]]
-    return [path for path, *_ in own if path not in fixed and path not in links]
+    blocks = [block for block in page.blocks if block.path in chosen]
+    level = max((standing(block.path) for block in blocks), default=0)
+    return [block for block in blocks if standing(block.path) == level]
 
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +251,7 @@ def _label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def infer_wrappers(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(host, wrapper) and (host, article): each host's wrapper as JSON and the
-    paths of its article slots, from all pages (host, html).
+    paths of the slots that can hold an article, from all pages (host, html).
 
     Equal page outlines of a host are counted first.  The rest are aligned in
     parts, then the parts' wrappers, so no task gets all outlines of a host.
@@ -275,8 +291,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for source, chosen in zip(batch.columns[-2], batch.columns[-1]):
             wanted = set(chosen.as_py() or ())
-            blocks = read_page(source.as_py()).blocks if wanted and source.is_valid else []
-            texts.append("\n".join(block.text for block in blocks if block.path in wanted))
+            blocks = article_blocks(read_page(source.as_py()), wanted) if wanted and source.is_valid else []
+            texts.append("\n".join(block.text for block in blocks))
         yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(texts, pa.string())], [*batch.schema.names[:-2], "text"])
 
 

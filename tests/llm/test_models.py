@@ -80,6 +80,20 @@ def test_articles_come_without_their_template(spark):
     assert found[20] == found[21] == found[22] == ""
 
 
+def page_texts(spark, pages):
+    """Texts by page id of (page id, url, html) rows."""
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    return {r.page_id: r.text for r in wrappers.extract_text(frame).collect()}
+
+
+def test_layouts_of_one_host_keep_their_articles(spark):
+    tags = ["article", "main", "div"]
+    pages = [(i, f"https://a.example/{i}", PAGE.format(n=i, open=f"<{tags[i % 3]}>", close=f"</{tags[i % 3]}>")) for i in range(12)]
+    pages += [(20 + i, None, page) for i, _, page in pages]
+    expected = {i: f"Ti\xadtle <3 {i % 20}\nOne\nTwo bold text{i % 20}\na\nb" for i, *_ in pages}
+    assert page_texts(spark, pages) == expected
+
+
 def test_pipeline_takes_documents_with_odd_rows(spark, documents):
     bench = spark.createDataFrame([(1, "nothing of this is in the documents at all today")], "item_id long, text string")
     docs = documents
