@@ -59,6 +59,7 @@ TEMPLATE_WORDS = set(
     "discussion form search login signup pagination pager toolbar hidden".split()
 )
 COMMENT_WORDS = {"comment", "comments", "hidden"}
+COMMENT_MARK = re.compile(r"\.comments?\b")
 
 
 @dataclass
@@ -127,7 +128,9 @@ def _marks(name: str, attributes: str) -> str:
     words = set()
     for match in _ATTRIBUTE.finditer(attributes):
         words.update(re.findall(r"[a-z]+", (match[2] or match[3] or match[4] or match[5] or "").lower()))
-    known = COMMENT_WORDS if name in ("html", "body", "main", "article") else TEMPLATE_WORDS
+    if name in ("html", "body"):
+        return ""
+    known = COMMENT_WORDS if name in ("main", "article") else TEMPLATE_WORDS
     return "".join(f".{word}" for word in sorted(words & known))
 
 
@@ -183,16 +186,26 @@ def slots(wrapper: Wrapper, path: tuple[str, ...] = ()) -> Iterator[str]:
 
 
 @lru_cache(maxsize=1 << 14)
-def standing(path: str) -> int | None:
-    """2 for a slot in an article element, 1 for one in a main element, 0 for
-    one in neither; None for the template's."""
+def standing(path: str) -> tuple[int, tuple[str, ...]] | None:
+    """Where a slot stands; None for the template's.
+
+    2 for a slot in an article element, 1 for one in a main element, 0 for one
+    in neither; and the elements with template words around the article.  Such
+    words outside the main element name the page's layout and do not count.
+    """
     elements = path.split("/")
-    inside = next((i for i, e in enumerate(elements) if e in ("article", "main")), None)
+    inside = next((i for i, e in enumerate(elements) if e in ("article", "main")), len(elements))
+    tags = [e.split(".")[0] for e in elements]
     # An article's own header holds its title.
-    outer = [e for i, e in enumerate(elements) if not (e == "header" and inside is not None and i > inside)]
-    if any(e in TEMPLATE_TAGS or "." in e for e in outer):
+    if any(tag in TEMPLATE_TAGS and not (tag == "header" and i > inside) for i, tag in enumerate(tags)):
         return None
-    return 2 if "article" in elements else int(inside is not None)
+    level = 2 if "article" in elements else 1 if "main" in elements else 0
+    core = elements.index("article") if level == 2 else inside if level else 0
+    if any("." in e for e in elements[core:]):
+        return None
+    around = elements[elements.index("main") if "main" in elements[:core] else 0 : core] if level == 2 else []
+    marked = tuple(e for e in around if "." in e)
+    return None if any(COMMENT_MARK.search(e) for e in marked) else (level, marked)
 
 
 def article_slots(wrapper: Wrapper, fixed: set[str], links: set[str]) -> list[str]:
@@ -201,7 +214,7 @@ def article_slots(wrapper: Wrapper, fixed: set[str], links: set[str]) -> list[st
     Fixed texts and links inside an article or main element belong to it.
     """
     found = ((path, standing(path)) for path in dict.fromkeys(slots(wrapper)))
-    return [path for path, level in found if level or (level == 0 and path not in fixed and path not in links)]
+    return [path for path, place in found if place and (place[0] or (path not in fixed and path not in links))]
 
 
 def article_blocks(page: Page, chosen: set[str]) -> list[Block]:
@@ -209,10 +222,25 @@ def article_blocks(page: Page, chosen: set[str]) -> list[Block]:
 
     If the page has an article element, or else a main element, only blocks
     inside count, whatever other pages of its host have.
+
+    An article inside an element with template words is the page's own in a
+    layout such as "has-sidebar", but a teaser in a side bar.  It counts if no
+    article stands free and it has more text than the page has otherwise; of
+    several, those inside the fewest such elements count.
     """
-    blocks = [block for block in page.blocks if block.path in chosen]
-    level = max((standing(block.path) for block in blocks), default=0)
-    return [block for block in blocks if standing(block.path) == level]
+    found: dict[tuple[int, tuple[str, ...]], list[Block]] = {}
+    for block in page.blocks:
+        if block.path in chosen:
+            found.setdefault(standing(block.path), []).append(block)
+    free = next((found[level, ()] for level in (2, 1, 0) if (level, ()) in found), [])
+    inside = [place for place in found if place[1]]
+    if (2, ()) in found or not inside:
+        return free
+    return max(free, found[min(inside, key=lambda place: (len(place[1]), -_size(found[place])))], key=_size)
+
+
+def _size(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
 
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

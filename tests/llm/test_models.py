@@ -94,6 +94,23 @@ def test_layouts_of_one_host_keep_their_articles(spark):
     assert page_texts(spark, pages) == expected
 
 
+def test_layout_words_around_an_article_do_not_hide_it(spark):
+    teaser = "<div class='related'><article>Read on</article></div>"
+    layouts = [
+        "<div class='content-sidebar-wrap'><main><article>{}</article></main></div>",
+        "<div class='content-sidebar-wrap'><main><p>{}</p>" + teaser + "</main></div>",
+        "<div class='has-sidebar'><article>{}</article>" + teaser + "</div>",
+        "<main><h1>News</h1><div class='has-sidebar'><article>{}</article></div></main>",
+        "<div><p>{}</p></div>" + teaser + "<div class='comments'><article>" + "So true! " * 20 + "</article></div>",
+    ]
+    pages = [
+        (10 * k + i, f"https://{k}.example/{i}", "<body class='comments-open'>" + layout.format(f"The whole story of day {i}"))
+        for k, layout in enumerate(layouts)
+        for i in range(4)
+    ]
+    assert page_texts(spark, pages) == {i: f"The whole story of day {i % 10}" for i, *_ in pages}
+
+
 def test_pipeline_takes_documents_with_odd_rows(spark, documents):
     bench = spark.createDataFrame([(1, "nothing of this is in the documents at all today")], "item_id long, text string")
     docs = documents
