@@ -244,14 +244,15 @@ def _size(blocks: list[Block]) -> int:
 
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, html) to (host, wrapper of the page, its slots)."""
+    """(host, html) to (host, wrapper of the page, its slots outside template, article and main elements)."""
     for batch in batches:
         wrappers, found = [], []
         for value in batch.column(1):
             page = read_page(value.as_py() or "")
             wrappers.append(json.dumps(fold_repeats(page.stream)))
+            free = [b for b in page.blocks if standing(b.path) == (0, ())]
             found.append(
-                [{"path": b.path, "text": zlib.crc32(b.text.encode("utf-8", "replace")), "size": len(b.text), "linked": b.linked} for b in page.blocks]
+                [{"path": b.path, "text": zlib.crc32(b.text.encode("utf-8", "replace")), "size": len(b.text), "linked": b.linked} for b in free]
             )
         kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.int64()), ("size", pa.int64()), ("linked", pa.int64())]))
         yield pa.RecordBatch.from_arrays(
@@ -283,6 +284,8 @@ def infer_wrappers(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Equal page outlines of a host are counted first.  The rest are aligned in
     parts, then the parts' wrappers, so no task gets all outlines of a host.
+    A slot is fixed if its text is the same on three or more different pages;
+    copies of a page count once.
     """
     outlines = materialize(
         pages.select("host", "html").transform(
@@ -295,10 +298,12 @@ def infer_wrappers(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     parts = different.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(64)).alias("part")).applyInPandas(_merge, result)
     wrappers = materialize(parts.groupBy("host").applyInPandas(_merge, result), "wrappers")
     texts = (
-        outlines.select("host", F.explode("slots").alias("slot"))
+        outlines.select("host", F.xxhash64("slots").alias("page"), "slots")
+        .dropDuplicates(["host", "page"])
+        .select("host", "page", F.explode_outer("slots").alias("slot"))
         .groupBy("host", "slot.path")
         .agg(
-            F.count("*").alias("n"), F.min("slot.text").alias("low"), F.max("slot.text").alias("high"),
+            F.count_distinct("page").alias("n"), F.min("slot.text").alias("low"), F.max("slot.text").alias("high"),
             F.sum("slot.size").alias("size"), F.sum("slot.linked").alias("linked"),
         )
         .groupBy("host")

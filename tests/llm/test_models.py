@@ -111,6 +111,12 @@ def test_layout_words_around_an_article_do_not_hide_it(spark):
     assert page_texts(spark, pages) == {i: f"The whole story of day {i % 10}" for i, *_ in pages}
 
 
+def test_copies_of_one_page_keep_their_text(spark):
+    page = "<nav>{}</nav><div><h1>Title</h1><p>The only story here</p></div>"
+    pages = [(i, f"https://a.example/{i}", page.format(f"Visit {i}")) for i in range(5)]
+    assert page_texts(spark, pages) == {i: "Title\nThe only story here" for i in range(5)}
+
+
 def test_pipeline_takes_documents_with_odd_rows(spark, documents):
     bench = spark.createDataFrame([(1, "nothing of this is in the documents at all today")], "item_id long, text string")
     docs = documents
