@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadclock.llm import (
     decontaminate,
     language,
+    licenses,
     line_dedup,
     mixing,
     outliers,
@@ -87,3 +88,8 @@ def document_tokens(spark: SparkSession, folder: str, model: str | None = None)
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     return wrappers.extract_text(table(spark, folder, "pages"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    return licenses.find_licenses(table(spark, folder, "documents"))
