@@ -6,7 +6,9 @@ match multiplies rows, exactly as the reporting database did; nothing is
 deduplicated.  Joins that share a key are written next to each other so that
 one shuffle of the loads serves all of them; the small catalog tables are
 left to adaptive planning, which broadcasts them when their measured size is
-below the threshold and falls back to a sort-merge join otherwise.
+below the threshold and falls back to a sort-merge join otherwise.  Schedules
+are looked up by keys that few values or none can dominate, so those joins spread
+such keys over several tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from loadclock.functions import expressions as X
 from loadclock.operators import lineage as LN
 from loadclock.operators import prepare as P
-from loadclock.schemas import FACT_COLUMNS
+from loadclock.operators.spread import heavy_keys, spread_join
+from loadclock.schemas import FACT_COLUMNS, LOG_TABLES
 from loadclock.settings import Settings
 from loadclock.sources.tables import Tables
 
@@ -47,6 +50,8 @@ class Staged:
     jobs: DataFrame
     catalog: DataFrame
     schedules: DataFrame
+    # The month's load attempts, by which map names are counted.
+    attempts: DataFrame | None = None
     # Loaded paths that repair may draw on; all of the month's loads unless
     # ``loads`` was narrowed to a subset of files.
     repair_candidates: DataFrame | None = None
@@ -54,19 +59,23 @@ class Staged:
 
     @classmethod
     def build(cls, tables: Tables, settings: Settings) -> "Staged":
-        tenants = tables["tenants"]
-
-        def active(name: str) -> DataFrame:
-            return P.only_active(tables[name], tenants)
+        """The inputs of all active tenants."""
+        return cls.build_all(
+            tables.with_tables(**{name: P.only_active(tables[name], tables["tenants"]) for name in LOG_TABLES}), settings
+        )
 
+    @classmethod
+    def build_all(cls, tables: Tables, settings: Settings) -> "Staged":
+        """The inputs of every tenant in ``tables``."""
         catalog = P.build_catalog(tables["datasets"], tables["dataset_details"], tables["maps"])
         return cls(
-            loads=P.collapse_loads(active("load_log"), settings),
-            inventory=P.prepare_inventory(active("inventory"), settings),
-            steps=P.prepare_steps(active("step_log"), settings),
-            jobs=P.prepare_jobs(active("job_log"), settings),
+            loads=P.collapse_loads(tables["load_log"], settings),
+            inventory=P.prepare_inventory(tables["inventory"], settings),
+            steps=P.prepare_steps(tables["step_log"], settings),
+            jobs=P.prepare_jobs(tables["job_log"], settings),
             catalog=catalog,
             schedules=P.dataset_schedules(catalog),
+            attempts=P.period_loads(tables["load_log"], settings),
         )
 
     def pairs(self) -> DataFrame:
@@ -133,18 +142,24 @@ def _jobs_side(jobs: DataFrame) -> DataFrame:
     return jobs.select("tenant", X.text_key("path").alias("_fkey"), F.col("dataset_id").alias("j_dataset_id"))
 
 
-def _schedules_side(schedules: DataFrame, id_name: str, schedule_name: str) -> DataFrame:
-    return schedules.select(
-        "tenant",
-        F.col("dataset_id").alias(id_name),
-        F.col("schedule").alias(schedule_name),
-        F.lit(True).alias(f"{schedule_name}_hit"),
-    )
+# Columns that tell a collapsed load from others of its tenant.
+_LOAD = ("file_path", "file_size", "source_name")
+
+
+def with_schedules(rows: DataFrame, schedules: DataFrame, dataset: str, name: str, used: DataFrame) -> DataFrame:
+    """``rows`` with the schedule of the dataset in column ``dataset`` as ``name``,
+    and ``<name>_hit`` where the dataset has one, be it NULL.
+
+    ``used`` has the log rows that name the datasets.
+    """
+    side = schedules.select("tenant", "dataset_id", F.col("schedule").alias(name), F.lit(True).alias(f"{name}_hit"))
+    heavy = heavy_keys(used.select("tenant", F.col("dataset_id").alias("key")))
+    return spread_join(rows, F.col(dataset), side, "dataset_id", heavy, _LOAD)
 
 
 def _pattern_side(catalog: DataFrame) -> DataFrame:
     return catalog.select(
-        F.col("tenant").alias("c_tenant"),
+        "tenant",
         X.map_key("map_name").alias("c_mkey"),
         F.col("file_ext").alias("c_file_ext"),
         X.wildcard_to_like("file_pattern").alias("c_pattern"),
@@ -153,20 +168,24 @@ def _pattern_side(catalog: DataFrame) -> DataFrame:
     )
 
 
-def pattern_matches(loads: DataFrame, catalog: DataFrame, settings: Settings, how: str = "left") -> DataFrame:
+def pattern_matches(
+    loads: DataFrame, catalog: DataFrame, settings: Settings, how: str = "left", attempts: DataFrame | None = None
+) -> DataFrame:
     """Loads joined to catalog rows with an equal map key whose file pattern
     matches the load's file stem: a hash join on (tenant, map key) with the
-    pattern test as its residual condition."""
-    keyed = loads.withColumn(
-        "_mkey", X.map_key("map_name", load_side=True, symmetric=settings.symmetric_map_keys)
-    )
-    cat = _pattern_side(catalog)
-    cond = (
-        (F.col("tenant") == F.col("c_tenant"))
-        & (F.col("_mkey") == F.col("c_mkey"))
-        & X.matches_like(X.file_stem(F.col("file_path"), F.col("c_file_ext")), F.col("c_pattern"))
-    )
-    return keyed.join(cat, cond, how).drop("c_tenant", "c_mkey", "_mkey")
+    pattern test as its residual condition.
+
+    Busy maps are found by counting ``attempts``; without them, as for a stream,
+    each map stays in one task.
+    """
+    key = X.map_key("map_name", load_side=True, symmetric=settings.symmetric_map_keys)
+    side = _pattern_side(catalog)
+    matches = X.matches_like(X.file_stem(F.col("file_path"), F.col("c_file_ext")), F.col("c_pattern"))
+    if attempts is not None:
+        return spread_join(loads, key, side, "c_mkey", heavy_keys(attempts.select("tenant", key.alias("key"))), _LOAD, matches, how)
+    side = side.withColumnRenamed("tenant", "c_tenant")
+    same = (F.col("tenant") == F.col("c_tenant")) & (F.col("_mkey") == F.col("c_mkey"))
+    return loads.withColumn("_mkey", key).join(side, same & matches, how).drop("c_tenant", "c_mkey", "_mkey")
 
 
 def fact_rows(staged: Staged, settings: Settings) -> DataFrame:
@@ -182,18 +201,16 @@ def fact_rows(staged: Staged, settings: Settings) -> DataFrame:
         loads.join(_inventory_at_path(inv, "_fkey", "ir", "RAW"), ["tenant", "_fkey"], "left")
         .join(_inventory_at_path(inv, "_fkey", "is", "SPLIT"), ["tenant", "_fkey"], "left")
         .join(_jobs_side(staged.jobs), ["tenant", "_fkey"], "left")
-        .join(_schedules_side(staged.schedules, "j_dataset_id", "d2"), ["tenant", "j_dataset_id"], "left")
-    )
-    rows = pattern_matches(rows, staged.catalog, settings)
-    rows = rows.join(_lineage_side(staged.repaired(settings)), ["tenant", "_fixkey"], "left").join(
-        _schedules_side(staged.schedules, "r_dataset_id", "d1"), ["tenant", "r_dataset_id"], "left"
     )
+    rows = with_schedules(rows, staged.schedules, "j_dataset_id", "d2", staged.jobs)
+    rows = pattern_matches(rows, staged.catalog, settings, attempts=staged.attempts)
+    rows = rows.join(_lineage_side(staged.repaired(settings)), ["tenant", "_fixkey"], "left")
+    rows = with_schedules(rows, staged.schedules, "r_dataset_id", "d1", staged.steps)
     origin = "r_root_path" if settings.origin == "root" else "r_in_path"
-    salt = ("file_path", "file_size", "source_name")
-    rows = rows.withColumn("_ikey", spread_null_key(X.text_key(origin), *salt)).join(
+    rows = rows.withColumn("_ikey", spread_null_key(X.text_key(origin), *_LOAD)).join(
         _inventory_at_path(inv, "_ikey", "i"), ["tenant", "_ikey"], "left"
     )
-    rows = rows.withColumn("_skey", spread_null_key(X.text_key("source_name"), *salt)).join(
+    rows = rows.withColumn("_skey", spread_null_key(X.text_key("source_name"), *_LOAD)).join(
         _pairs_side(staged.pairs()), ["tenant", "_skey", "file_size"], "left"
     )
     return rows
@@ -302,10 +319,7 @@ def arrival_by_name_size(staged: Staged, settings: Settings) -> DataFrame:
 
 def schedule_by_lineage(staged: Staged, settings: Settings) -> DataFrame:
     """Each load with the schedule of the dataset on its matching step."""
-    matched = match_lineage(staged, settings)
-    joined = matched.join(
-        _schedules_side(staged.schedules, "dataset_id", "schedule"), ["tenant", "dataset_id"], "left"
-    )
+    joined = with_schedules(match_lineage(staged, settings), staged.schedules, "dataset_id", "schedule", staged.steps)
     return joined.select("tenant", "file_path", "in_path", "dataset_id", "schedule")
 
 
@@ -313,8 +327,8 @@ def schedule_by_job(staged: Staged, settings: Settings) -> DataFrame:
     """Each load with the schedule of the dataset whose load job handled the
     same path; repeated job rows repeat the load."""
     loads = _keyed_loads(staged.loads, settings)
-    joined = loads.join(_jobs_side(staged.jobs), ["tenant", "_fkey"], "left").join(
-        _schedules_side(staged.schedules, "j_dataset_id", "schedule"), ["tenant", "j_dataset_id"], "left"
+    joined = with_schedules(
+        loads.join(_jobs_side(staged.jobs), ["tenant", "_fkey"], "left"), staged.schedules, "j_dataset_id", "schedule", staged.jobs
     )
     return joined.select(
         "tenant", "file_path", "file_size", "source_name",
@@ -324,7 +338,7 @@ def schedule_by_job(staged: Staged, settings: Settings) -> DataFrame:
 
 def schedule_by_pattern(staged: Staged, settings: Settings) -> DataFrame:
     """Each load with the catalog entries whose map and file pattern match."""
-    joined = pattern_matches(staged.loads, staged.catalog, settings)
+    joined = pattern_matches(staged.loads, staged.catalog, settings, attempts=staged.attempts)
     return joined.select(
         "tenant", "file_path", "file_size", "source_name",
         F.col("c_dataset_id").alias("dataset_id"),

@@ -104,43 +104,101 @@ def deepest_chains(prepared_steps: DataFrame) -> DataFrame:
     and the smallest first file of the chains of that length.
 
     These are the rows of :func:`trace_lineage` that :func:`lineage_deepest`
-    can choose, without listing every root of every step.  Steps are taken off
-    in layers: a step is ready once no step that feeds it is left, so its layer
-    is its level.  Steps that never become ready lie on or behind a cycle,
-    which raises :class:`LineageCycleError`.
+    can choose, without listing every root of every step.  A path's chains come
+    from :func:`longest_ways`.  A step in place leads from the path as others
+    left it to the path as later steps find it, so such steps never feed each
+    other.  Steps on or behind a cycle raise :class:`LineageCycleError`.
     """
-    columns = [*LINEAGE_EDGE_COLUMNS, "_in_key", "_out_key"]
-    left = materialize(
-        lineage_edges(prepared_steps).select(
-            *columns, F.lit(False).alias("_ready"),
-            F.col("in_file_name").alias("root_name"), F.col("in_path").alias("root_path"),
-        ),
-        "lineage-edges",
+    steps = materialize(lineage_edges(prepared_steps), "lineage-edges")
+    in_place = F.col("_in_key") == F.col("_out_key")
+    kept = steps.where(in_place).select("tenant", "_in_key", F.lit(True).alias("_kept")).distinct()
+    after = F.concat("_in_key", F.lit(_AFTER))
+    steps = steps.join(kept, ["tenant", "_in_key"], "left").select(
+        *LINEAGE_EDGE_COLUMNS,
+        F.when(F.col("_kept") & ~F.coalesce(in_place, F.lit(False)), after).otherwise(F.col("_in_key")).alias("source"),
+        F.when(in_place, after).otherwise(F.col("_out_key")).alias("target"),
+    )
+    own = F.struct(F.col("in_file_name").alias("root_name"), F.col("in_path").alias("root_path"))
+    links = steps.where("source is not null and target is not null").select("tenant", "source", "target", own.alias("root"))
+    # Only ways to paths that a step reads are asked for, which spares the last step of every chain.
+    ways = longest_ways(links.join(steps.select("tenant", F.col("source").alias("target")), ["tenant", "target"], "left_semi"))
+    found = steps.join(ways.withColumnRenamed("target", "source"), ["tenant", "source"], "left")
+    return found.select(
+        *LINEAGE_EDGE_COLUMNS, (F.coalesce("length", F.lit(0)) + 1).alias("level"),
+        *(F.when(F.col("length").isNotNull(), F.col("root")[c]).otherwise(own[c]).alias(c) for c in ("root_name", "root_path")),
     )
-    in_place = F.coalesce(F.col("_in_key") == F.col("_out_key"), F.lit(False))
-    ready, root = F.col("_ready"), F.struct("root_name", "root_path")
-    layers = []
+
+
+# Ends the key of a path as the steps that follow a step in place find it.
+_AFTER = "\u0000"
+
+
+def longest_ways(links: DataFrame) -> DataFrame:
+    """(tenant, target, length, root): the longest way to each linked path.
+
+    ``links`` has (tenant, source, target, root); ``root`` describes a way that
+    starts with that link, and the smallest one of the longest ways is returned.
+    Each round settles the paths that are only reached from settled ones.  Then
+    a link from a path that has a single source looks further back and starts at
+    that source instead.  Such stretches double with every round, so a chain
+    without branches, or with mere short cuts, takes a number of rounds that grows
+    with the logarithm of its length.
+    """
+    state = links.select("tenant", "target", F.col("source").alias("via"), F.lit(1).alias("length"), "root")
+    settled: list[DataFrame] = []
     while True:
-        # Steps in place never feed each other, so they have figures of their own.
-        feeds = left.where(F.col("_out_key").isNotNull()).groupBy("tenant", F.col("_out_key").alias("_in_key")).agg(
-            F.bool_or(~ready).alias("_waits"), F.min(F.when(ready, root)).alias("_root"),
-            F.bool_or(~ready & ~in_place).alias("_waits_moved"),
-            F.min(F.when(ready & ~in_place, root)).alias("_root_moved"),
-        )
-        waits = F.when(in_place, F.col("_waits_moved")).otherwise(F.col("_waits"))
-        found = F.when(in_place, F.col("_root_moved")).otherwise(F.col("_root"))
-        left = (
-            left.where(~ready).select(*columns).join(feeds, ["tenant", "_in_key"], "left")
-            .withColumn("_found", F.coalesce(found, F.struct(F.col("in_file_name").alias("root_name"), F.col("in_path").alias("root_path"))))
-            .select(*columns, (~F.coalesce(waits, F.lit(False))).alias("_ready"), "_found.root_name", "_found.root_path")
-        )
-        left = materialize(left, f"lineage-layer-{len(layers) + 1}")
-        stats = left.agg(F.count(F.lit(1)).alias("n"), F.count_if(ready).alias("ready")).first()
-        if stats["n"] and not stats["ready"]:
-            raise LineageCycleError([r["tenant"] for r in left.select("tenant").distinct().collect()])
-        layers.append(left.where(ready).withColumn("level", F.lit(len(layers) + 1)).select(*LINEAGE_COLUMNS))
-        if stats["n"] == stats["ready"]:
-            return reduce(DataFrame.union, layers)
+        state = materialize(_settle(state), f"lineage-round-{len(settled) + 1}")
+        counts = state.agg(F.count_if("settled").alias("settled"), F.count("via").alias("waiting")).first()
+        if not counts["waiting"]:
+            known = reduce(DataFrame.union, [*settled, state.drop("settled")])
+            longest = known.groupBy("tenant", "target").agg(F.min(_longest_first()).alias("best"))
+            return longest.select("tenant", "target", (-F.col("best.neg")).alias("length"), F.col("best.root").alias("root"))
+        if settled and not counts["settled"]:
+            tenants = state.where("via is not null").select("tenant").distinct()
+            raise LineageCycleError([r["tenant"] for r in tenants.collect()])
+        settled.append(state.where("settled").drop("settled"))
+        state = materialize(_look_back(state.where("not settled").drop("settled")), "lineage-stretches")
+
+
+def _longest_first() -> Column:
+    return F.struct((-F.col("length")).alias("neg"), "root")
+
+
+def _settle(state: DataFrame) -> DataFrame:
+    """Make ways from settled paths, and from those nothing leads to, whole ones.
+
+    A way is whole once it has no ``via``; a path is settled once all ways to it
+    are, and is returned in one row.
+    """
+    waits = F.col("via").isNotNull()
+    paths = state.groupBy("tenant", "target").agg(
+        F.max("via").isNull().alias("settled"), F.min(F.when(~waits, _longest_first())).alias("known")
+    )
+    source = paths.select("tenant", F.col("target").alias("via"), (~F.col("settled")).alias("open"), "known")
+    back = F.when(~F.col("open"), F.col("known"))
+    moved = state.where(waits).join(source, ["tenant", "via"], "left").select(
+        "tenant", "target", F.when(F.col("open"), F.col("via")).alias("via"),
+        (F.col("length") - F.coalesce(back["neg"], F.lit(0))).alias("length"),
+        F.when(back.isNotNull(), back["root"]).otherwise(F.col("root")).alias("root"), F.lit(False).alias("settled"),
+    )
+    whole = paths.where("known is not null").select(
+        "tenant", "target", F.lit(None).cast("string").alias("via"), (-F.col("known.neg")).alias("length"), "known.root", "settled"
+    )
+    return moved.union(whole)
+
+
+def _look_back(state: DataFrame) -> DataFrame:
+    """Start ways from paths with a single source at that source."""
+    waits = F.col("via").isNotNull()
+    single = state.groupBy("tenant", "target").agg(
+        F.min("via").alias("first"), F.max("via").alias("last"), F.bool_and(waits).alias("open"), F.min(_longest_first()).alias("way")
+    ).where("open and first = last")
+    moved = state.where(waits).join(single.select("tenant", F.col("target").alias("via"), "first", "way"), ["tenant", "via"], "left")
+    return moved.select(
+        "tenant", "target", F.coalesce("first", "via").alias("via"),
+        (F.col("length") - F.coalesce("way.neg", F.lit(0))).alias("length"),
+        F.when(F.col("first").isNotNull(), F.col("way.root")).otherwise(F.col("root")).alias("root"),
+    ).union(state.where(~waits))
 
 
 def lineage_deepest(lineage: DataFrame) -> DataFrame:
@@ -179,9 +237,12 @@ def lineage_deepest(lineage: DataFrame) -> DataFrame:
     )
 
 
-# Lengths of the literal text that joins patterns to paths: each pattern uses
-# the greatest that its longest fragment has.
-PIECE_LENGTHS = (0, 1, 2, 4, 8, 12, 16, 24, 32)
+# Patterns and paths are joined on stretches of GRAM characters, of which the one
+# with the smallest hash is chosen in every run of RUN neighbours.
+GRAM, RUN = 8, 6
+# Lengths of the text that joins shorter patterns to paths: each pattern uses the
+# greatest that its longest fragment has.
+PIECE_LENGTHS = (0, 1, 2, 4, 8)
 
 
 def _literal_runs(pattern: Column) -> Column:
@@ -195,33 +256,62 @@ def _longest_run(pattern: Column) -> Column:
     return F.element_at(F.array_sort(ranked), 1)["run"]
 
 
-def substring_matches(patterns: DataFrame, paths: DataFrame) -> DataFrame:
-    """All (tenant, pattern, path) where ``path LIKE '%pattern%'``.
+def _gram_hashes(text: str) -> Column:
+    """Hashes of the stretches of ``GRAM`` characters in column ``text``, in order."""
+    last = F.length(text) - GRAM + 1
+    return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.substr(text, i, F.lit(GRAM)))))
+
+
+def _long_fragment_candidates(patterns: DataFrame, paths: DataFrame) -> DataFrame:
+    """Pairs that share the stretch chosen in the last run of a long fragment.
+
+    A path that holds the fragment holds that run, and chooses the same stretch.
+    """
+    wanted = patterns.withColumn("_grams", _gram_hashes("_run")).select(
+        "tenant", "pattern", F.array_min(F.slice("_grams", -RUN, RUN)).alias("_gram")
+    )
+    hashed = paths.withColumn("_path", F.lower("path")).withColumn("_grams", _gram_hashes("_path"))
+    chosen = F.transform("_grams", lambda _, i: F.array_min(F.slice("_grams", i + 1, RUN)))
+    return (
+        hashed.select("tenant", "path", F.explode(F.array_distinct(chosen)).alias("_gram"))
+        .join(wanted, ["tenant", "_gram"]).select("tenant", "pattern", "path")
+    )
+
+
+def _short_fragment_candidates(patterns: DataFrame, paths: DataFrame) -> DataFrame:
+    """Pairs that share the end of a pattern's fragment, at any place of the path.
 
-    ``patterns`` has (tenant, pattern); ``paths`` has (tenant, path).  A
-    pattern can only match a path that contains its longest literal fragment.
-    Both sides are joined on the end of that fragment, since names end in
-    sequence numbers and extensions, and then checked with the full pattern.
     Paths are cut only into the lengths that their tenant's patterns use.
     """
-    run = _longest_run(F.col("pattern"))
     fits = F.greatest(F.lit(0), *(F.when(F.length("_run") >= n, n) for n in PIECE_LENGTHS))
-    pats = (
-        patterns.select("tenant", "pattern").distinct().withColumn("_run", run).withColumn("_n", fits)
-        .select("tenant", "pattern", "_n", F.expr("right(_run, _n)").alias("_piece"))
-    )
-    lengths = pats.select("tenant", "_n").distinct()
-    lower_path = F.lower(F.col("path"))
+    wanted = patterns.withColumn("_n", fits).select("tenant", "pattern", "_n", F.expr("right(_run, _n)").alias("_piece"))
+    lower_path = F.lower("path")
     # One row per start position: splitting k spaces gives k + 1 pieces, so
     # positions are generated without a per-element lambda.
     last = F.when(F.col("_n") > 0, F.greatest(F.length(lower_path) - F.col("_n"), F.lit(0))).otherwise(0)
-    positions = F.split(F.repeat(F.lit(" "), last), " ")
     pieces = (
-        paths.select("tenant", "path").join(lengths, "tenant")
-        .select("tenant", "path", "_n", F.posexplode(positions).alias("_pos", "_unused"))
+        paths.join(wanted.select("tenant", "_n").distinct(), "tenant")
+        .select("tenant", "path", "_n", F.posexplode(F.split(F.repeat(F.lit(" "), last), " ")).alias("_pos", "_unused"))
         .select("tenant", "path", "_n", lower_path.substr(F.col("_pos") + 1, F.col("_n")).alias("_piece"))
     )
-    candidates = pieces.join(pats, ["tenant", "_n", "_piece"]).select("tenant", "pattern", "path").distinct()
+    return pieces.join(wanted, ["tenant", "_n", "_piece"]).select("tenant", "pattern", "path").distinct()
+
+
+def substring_matches(patterns: DataFrame, paths: DataFrame) -> DataFrame:
+    """All (tenant, pattern, path) where ``path LIKE '%pattern%'``.
+
+    ``patterns`` has (tenant, pattern); ``paths`` has (tenant, path), each once.
+    A pattern can only match a path that contains its longest literal fragment,
+    so both sides are joined on text of that fragment and then checked with the
+    full pattern.  Names end in sequence numbers and extensions, which is why
+    the end of the fragment is used.
+    """
+    runs = patterns.select("tenant", "pattern").distinct().withColumn("_run", _longest_run(F.col("pattern")))
+    paths = paths.select("tenant", "path")
+    is_long = F.length("_run") >= GRAM + RUN - 1
+    candidates = _long_fragment_candidates(runs.where(is_long), paths).union(
+        _short_fragment_candidates(runs.where(~is_long), paths)
+    )
     return candidates.where(X.matches_like(F.col("path"), F.col("pattern"), contains=True))
 
 

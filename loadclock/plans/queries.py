@@ -113,16 +113,7 @@ def _staged_all(spark: SparkSession, root: str) -> tuple[FT.Staged, Settings]:
     """Staged inputs of every tenant (the per-join views are not limited to
     active tenants)."""
     tables, settings = _run(spark, root)
-    catalog = P.build_catalog(tables["datasets"], tables["dataset_details"], tables["maps"])
-    staged = FT.Staged(
-        loads=P.collapse_loads(tables["load_log"], settings),
-        inventory=P.prepare_inventory(tables["inventory"], settings),
-        steps=P.prepare_steps(tables["step_log"], settings),
-        jobs=P.prepare_jobs(tables["job_log"], settings),
-        catalog=catalog,
-        schedules=P.dataset_schedules(catalog),
-    )
-    return staged, settings
+    return FT.Staged.build_all(tables, settings), settings
 
 
 def match_lineage(spark: SparkSession, root: str) -> DataFrame:

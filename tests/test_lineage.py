@@ -107,3 +107,67 @@ def test_repair_takes_smallest_matching_path(spark):
     )
     out = {r.in_file_name: r.out_path for r in LN.repair_outputs(deep, loads, settings).collect()}
     assert out == {"f1.csv": "split\\a\\f1.csv", "f2.csv": None, "f3.csv": None}
+
+
+def test_long_fragments_cut_few_rows_per_path(spark):
+    """Chosen stretches find what all start positions would, with far fewer rows."""
+    import random
+
+    # made-up names and folders for the test
+    rng = random.Random(4)
+    names = ["".join(rng.choice("ab01") for _ in range(rng.randrange(1, 30))) for _ in range(60)]
+    paths = [("t", f"\\\\share\\{rng.choice(names)}\\{rng.choice(names).upper()}{rng.choice(['', '.csv'])}") for _ in range(200)]
+    patterns = [("t", n) for n in names] + [("t", "b_" + n[:20]) for n in names] + [("t", "")]
+    p = spark.createDataFrame(sorted(set(patterns)), "tenant string, pattern string")
+    q = spark.createDataFrame(sorted(set(paths)), "tenant string, path string")
+    got = sorted(tuple(r) for r in LN.substring_matches(p, q).collect())
+    assert got == brute_force_contains(sorted(set(patterns)), sorted(set(paths)))
+    longer = q.withColumn("path", F.concat("path", F.lit("\\" + "0123456789abcdefghijklmnop" * 3)))
+    grams = F.size(F.array_distinct(F.transform("_g", lambda _, i: F.array_min(F.slice("_g", i + 1, LN.RUN)))))
+    rows = longer.withColumn("_g", LN._gram_hashes("path")).agg(F.sum(grams), F.sum(F.length("path"))).first()
+    assert rows[0] < rows[1] / 3
+
+
+def plain_deepest(rows):
+    """Longest chain and smallest root of every step, by plain recursion."""
+    def level(i, seen=()):
+        a, b = rows[i]
+        feeds = [j for j, (c, d) in enumerate(rows) if d == a and not (a == b and c == d)]
+        below = [level(j) for j in feeds]
+        deep = max((n for n, _ in below), default=0)
+        return deep + 1, min((r for n, r in below if n == deep), default=a)
+
+    return [(*rows[i], *level(i)) for i in range(len(rows))]
+
+
+def test_deepest_chains_match_plain_recursion(spark):
+    import random
+
+    rng = random.Random(8)
+    for size in (6, 14):
+        pairs = sorted({tuple(sorted((f"f{rng.randrange(size):02}", f"f{rng.randrange(size):02}"))) for _ in range(2 * size)})
+        found = LN.deepest_chains(edges(spark, pairs).union(edges(spark, [("alone", None), (None, "f00")])))
+        got = sorted((r.in_path, r.out_path, r.level, r.root_name) for r in found.where("in_path is not null and out_path is not null").collect())
+        # The step without an input feeds f00 as well.
+        assert [g[:2] for g in got] == pairs and found.count() == len(pairs) + 2
+        if not any(p[0] == "f00" for p in pairs):
+            assert got == sorted(plain_deepest(pairs))
+
+
+def test_long_chain_takes_few_rounds(spark, monkeypatch):
+    """A thousand steps with short cuts, in a few dozen written tables at most."""
+    rounds = []
+    write = LN.materialize
+    monkeypatch.setattr(LN, "materialize", lambda df, label, **k: rounds.append(label) or write(df, label, **k))
+    chain = [(f"{i:04}", f"{i + 1:04}") for i in range(1000)] + [(f"{i:04}", f"{i + 2:04}") for i in range(0, 998, 7)]
+    found = {(r.in_path, r.out_path): (r.level, r.root_name) for r in LN.deepest_chains(edges(spark, chain)).collect()}
+    assert found == {(a, b): (int(a) + 1, "0000") for a, b in chain}
+    assert len(rounds) < 30
+
+
+def test_deepest_chains_name_tenants_with_cycles(spark):
+    straight = edges(spark, [(f"{i}", f"{i + 1}") for i in range(20)], tenant="fine")
+    loops = edges(spark, [("a", "b"), ("b", "c"), ("c", "a"), ("x", "a"), ("c", "d")], tenant="Loop Co")
+    with pytest.raises(LN.LineageCycleError, match="Loop Co") as error:
+        LN.deepest_chains(straight.union(loops))
+    assert error.value.tenants == ["Loop Co"]
