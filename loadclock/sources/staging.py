@@ -45,6 +45,16 @@ def temporary(spark: SparkSession) -> Iterator[None]:
             remove(spark, folder)
 
 
+def discard(table: DataFrame) -> None:
+    """Remove what :func:`materialize` returned in an open :func:`temporary` block,
+    once nothing reads it any more."""
+    folders = {file.rsplit("/", 1)[0] for file in table.inputFiles()}
+    for made in _open_blocks:
+        for path in [path for path in made if any(folder.endswith(path.rsplit("/", 1)[1]) for folder in folders)]:
+            remove(table.sparkSession, path)
+            made.remove(path)
+
+
 def stage_folder(df: DataFrame, label: str) -> str:
     """A new folder name under the checkpoint location for ``label``."""
     base = ensure_checkpoint_dir(df.sparkSession).rstrip("/")
