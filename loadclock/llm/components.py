@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from loadclock.llm.scan import mix
-from loadclock.sources.staging import materialize, temporary
+from loadclock.sources.staging import discard, materialize, temporary
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -33,7 +33,8 @@ def connected(edges: DataFrame) -> DataFrame:
             "links",
         )
         while not _stars(edges):
-            edges = materialize(_tie(edges), "links")
+            before, edges = edges, materialize(_tie(edges), "links")
+            discard(before)
         stars = edges.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
         centres = edges.select(F.col("lo").alias("id"), F.col("lo").alias("component")).distinct()
         return materialize(stars.union(centres), "groups", result=True)
@@ -69,19 +70,23 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     return materialize(members.where("members > 1").select("key", "id", "place"), "buckets")
 
 
-#: Words of 64 bits in a parity sketch.
+#: Fewest words of 64 bits in a parity sketch.
 SKETCH_WORDS = 8
 
 
-def parity_sketches(row: np.ndarray, codes: np.ndarray, rows: int) -> np.ndarray:
-    """A sketch for each of ``rows`` sets, in which every member flips one bit.
+def parity_sketches(row: np.ndarray, codes: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sketches of ``rows`` sets, in which every member flips one bit, and where each ends.
 
-    ``row`` and ``codes`` name each set's distinct members once.
+    ``row`` and ``codes`` name each set's distinct members once.  A sketch has at least
+    as many bits as its set has members, and a power of two of them, so that folding
+    its halves gives the sketch of half the length.
     """
-    bits = SKETCH_WORDS * 64
-    bit = (mix(codes) >> np.uint64(32)).astype(np.int64) % bits
-    odd = np.bincount(row * bits + bit, minlength=rows * bits) & 1
-    return np.packbits(odd.astype(np.uint8).reshape(rows, bits), axis=1).view(np.int64)
+    size = np.maximum(np.bincount(row, minlength=rows), SKETCH_WORDS * 64)
+    bits = 1 << np.ceil(np.log2(size)).astype(np.int64)
+    ends = np.append(0, np.cumsum(bits))
+    bit = (mix(codes) >> np.uint64(32)).astype(np.int64) & (bits[row] - 1)
+    odd = np.bincount(ends[row] + bit, minlength=ends[-1]) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64), ends // 64
 
 
 def can_be_alike(threshold: float) -> Column:
@@ -91,17 +96,28 @@ def can_be_alike(threshold: float) -> Column:
     differ in members, so no pair that is similar enough is lost.
     """
     x, y = F.col("x.sketch"), F.col("y.sketch")
-    apart = reduce(Column.__add__, (F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(SKETCH_WORDS)))
-    return apart * (1 + threshold) <= (F.col("x.size") + F.col("y.size")) * (1 - threshold) + 1e-6
+    small = reduce(Column.__add__, (F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(SKETCH_WORDS)))
+    words = F.least(F.size(x), F.size(y))
 
+    def folded(sketch: Column) -> Column:
+        halves = F.zip_with(F.slice(sketch, 1, words), F.slice(sketch, words + 1, words), lambda a, b: a.bitwiseXOR(b))
+        return F.when(F.size(sketch) > words, halves).otherwise(sketch)
 
-def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame], possible: Column | None = None) -> DataFrame:
+    differ = F.zip_with(folded(x), folded(y), lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    apart = F.when(F.greatest(F.size(x), F.size(y)) == SKETCH_WORDS, small).otherwise(
+        F.aggregate(differ, F.lit(0), lambda total, bits: total + bits)
+    )
+    sizes = F.least("x.size", "y.size") >= threshold * F.greatest("x.size", "y.size") - 1e-6
+    return sizes & (apart * (1 + threshold) <= (F.col("x.size") + F.col("y.size")) * (1 - threshold) + 1e-6)
+
+
+def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame], possible: Column) -> DataFrame:
     """(id, component) of the linked ids among those that share a bucket.
 
     ``members`` comes from :func:`shared_buckets`, with any further columns;
     ``possible`` tells by the columns of two members, x and y, whether they can
-    link at all, and ``verify`` keeps the pairs (a, b) that truly link.  In the first round every member of a bucket is
-    compared with its first member only.  Later rounds take the next members
+    link at all, and ``verify`` keeps the pairs (a, b) that truly link.  In the
+    first round every member of a bucket is compared with its first member only.  Later rounds take the next members
     in turn, against those later members that are not yet in the same
     component, and buckets that have become one component are left out.  So
     every pair of a bucket is either tested or already connected, and a large
@@ -111,9 +127,7 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
     tried = groups = None
     while True:
         first = members.where((F.col("place") >= start) & (F.col("place") < end))
-        pairs = first.alias("x").join(members.alias("y"), "key").where("x.place < y.place")
-        if possible is not None:
-            pairs = pairs.where(possible)
+        pairs = first.alias("x").join(members.alias("y"), "key").where("x.place < y.place").where(possible)
         if groups is not None:
             pairs = pairs.where("x.component <> y.component")
         pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
@@ -125,17 +139,19 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
         if groups is None or not found.isEmpty():
             # Components so far stand for all links found before.
             groups = connected(found if groups is None else found.union(groups.toDF("a", "b")))
-        members = (
+        placed = (
             members.drop("component")
             .join(groups, "id", "left")
             .withColumn("component", F.coalesce("component", "id"))
         )
         open_keys = (
-            members.groupBy("key")
+            placed.groupBy("key")
             .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("place").alias("last"))
             .where((F.col("low") != F.col("high")) & (F.col("last") > end))
         )
-        members = materialize(members.join(open_keys.select("key"), "key", "left_semi"), "buckets")
+        before, members = members, materialize(placed.join(open_keys.select("key"), "key", "left_semi"), "buckets")
+        if start > 1:  # the first members are the caller's
+            discard(before)
         start, end = end, end * GROWTH
         if members.isEmpty():
             return groups

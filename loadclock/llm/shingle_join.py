@@ -13,8 +13,9 @@ Long documents have hundreds of cells.  Each document gives ``CELLS`` of them,
 the same ones for all documents of a size band; short documents, which have
 fewer cells, are cut several times over with different seeds.  A pair right at
 the threshold agrees on each cell with odds of about 0.3, so it is missed with
-odds of about 1 in 70,000, and closer pairs far less often.  Candidates are then
-verified on their whole sets.
+odds of about 1 in 70,000, and closer pairs far less often.  Candidates whose
+whole parity sketches, a bit or more for each n-gram, differ in more bits than
+similar sets can are ruled out; the others are verified on their whole sets.
 """
 
 from __future__ import annotations
@@ -70,9 +71,10 @@ def cell_keys(codes: np.ndarray, threshold: float) -> np.ndarray:
 
 def _sketch(batches: Iterator[pa.RecordBatch], width: int, threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, names, keys, ends = [], [], [], [0]
+        sizes, names, keys, ends, sketches = [], [], [], [0], []
         for codes in shingle_sets(batch.column(2), width):
             sizes.append(len(codes))
+            sketches.append(components.parity_sketches(np.zeros(len(codes), np.int64), codes, 1)[0])
             names.append(scan.mix(scan.mix(codes).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(codes)))[0])
             if len(codes):
                 keys.append(cell_keys(codes, threshold))
@@ -84,8 +86,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int, threshold: float) ->
                 pa.array(sizes, pa.int64()),
                 pa.array(np.array(names, np.uint64).view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64))),
+                pa.array(sketches, pa.list_(pa.int64())),
             ],
-            ["doc_id", "mark", "n_shingles", "set_id", "keys"],
+            ["doc_id", "mark", "n_shingles", "set_id", "keys", "sketch"],
         )
 
 
@@ -112,20 +115,20 @@ def _grouped_sets(documents: DataFrame, width: int, threshold: float) -> tuple[D
     sketches = materialize(
         texts.transform(
             scan.map_texts, partial(_sketch, width=width, threshold=threshold),
-            f"doc_id {id_type}, mark long, n_shingles long, set_id long, keys array<long>",
+            f"doc_id {id_type}, mark long, n_shingles long, set_id long, keys array<long>, sketch array<long>",
         ),
         "sketches",
     )
-    sets = materialize(
-        sketches.where("n_shingles > 0")
-        .groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"), F.min("mark").alias("mark"), F.min("keys").alias("keys")),
-        "sets",
+    first = sketches.where("n_shingles > 0").groupBy("set_id")
+    sets = first.agg(F.min("doc_id").alias("doc_id"), F.min("mark").alias("mark"))
+    keys = first.agg(F.min("keys").alias("keys"))
+    shared = components.shared_buckets(keys.select(F.explode(F.array_distinct("keys")).alias("key"), F.col("set_id").alias("id")))
+    alike = shared.select(F.col("id").alias("set_id")).distinct()
+    candidates = sets.join(alike, "set_id", "left_semi")
+    sized = sketches.join(alike, "set_id", "left_semi").groupBy(F.col("set_id").alias("id")).agg(
+        F.min("n_shingles").alias("size"), F.min("sketch").alias("sketch")
     )
-    members = components.shared_buckets(
-        sets.select(F.explode(F.array_distinct("keys")).alias("key"), F.col("set_id").alias("id"))
-    )
-    candidates = sets.join(members.select(F.col("id").alias("set_id")).distinct(), "set_id", "left_semi")
+    members = shared.join(sized, "id")
     chosen = (
         texts.join(candidates.select("mark", "set_id"), "mark")
         .dropDuplicates(["set_id"])
@@ -141,7 +144,7 @@ def _grouped_sets(documents: DataFrame, width: int, threshold: float) -> tuple[D
         alike = F.col("shared") >= threshold * (F.size("x") + F.size("y") - F.col("shared"))
         return both.where(alike).select("a", "b")
 
-    groups = components.linked_groups(members, verify)
+    groups = components.linked_groups(members, verify, components.can_be_alike(threshold))
     grouped = sets.select("set_id", "doc_id").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
     rows = sketches.select(
         "doc_id", "mark", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id")
