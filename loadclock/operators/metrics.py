@@ -189,18 +189,18 @@ def turnaround_drilldown(fact: DataFrame, ola: DataFrame, default_days: int = 5)
     back on (tenant, label), not from a window over the whole group."""
     rows = with_label(attach_ola(measurable(fact), ola, default_days))
     groups = rows.groupBy("tenant", "_label_key").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("met").alias("group_met")
+        F.min("_label").alias("frequency"), F.count(F.lit(1)).alias("n"), F.count_if("met").alias("group_met")
     )
     n = F.col("n")
     odd = F.pmod(n, F.lit(2)) == 1
     groups = groups.select(
-        "tenant", "_label_key", "n", "group_met",
+        "tenant", "_label_key", "frequency", "n", "group_met",
         F.when(odd, X.int_div(n + 1, F.lit(2))).otherwise(X.int_div(n, F.lit(2))).alias("median_first"),
         F.when(odd, F.lit(0).cast("long")).otherwise(X.int_div(n, F.lit(2)) + 1).alias("median_second"),
     )
-    joined = rows.join(groups, ["tenant", "_label_key"], "inner")
+    joined = rows.drop("frequency").join(groups, ["tenant", "_label_key"], "inner")
     return joined.select(
-        "tenant", F.col("_label").alias("frequency"), "file_path", "tat_hours", "met",
+        "tenant", "frequency", "file_path", "tat_hours", "met",
         "n", "median_first", "median_second", "group_met",
     )
 

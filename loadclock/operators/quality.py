@@ -92,30 +92,18 @@ ROW_REFS = {"load_log": "load_id", "inventory": "auto_id"}
 
 
 def split_valid(table_name: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(usable rows unchanged, rejected rows with their reason) of one log."""
-    tagged = df.withColumn("_reason", reject_reason(table_name))
-    good = tagged.where(F.col("_reason").isNull()).drop("_reason")
-    bad = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    return good, bad
-
-
-def rejected_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per unusable log row: its table, the first reason that
-    applies, and its id where the table has one."""
-    parts = []
-    for name in ("load_log", "inventory", "step_log", "job_log"):
-        ref = ROW_REFS.get(name)
-        parts.append(
-            tables[name].select(
-                F.lit(name).alias("table_name"),
-                reject_reason(name).alias("reason"),
-                (F.col(ref) if ref else F.lit(None)).cast("long").alias("row_ref"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("reason").isNotNull())
+    """(usable rows unchanged, rejected rows) of one log.
+
+    A rejected row has its table's name, the first reason that applies, and its id
+    where the table has one.
+    """
+    ref = ROW_REFS.get(table_name)
+    reason = reject_reason(table_name)
+    rejected = df.select(
+        F.lit(table_name).alias("table_name"), reason.alias("reason"),
+        (F.col(ref) if ref else F.lit(None)).cast("long").alias("row_ref"),
+    )
+    return df.where(reason.isNull()), rejected.where("reason is not null")
 
 
 def catalog_gaps(datasets: DataFrame, details: DataFrame, maps: DataFrame, known: tuple[str, ...]) -> DataFrame:

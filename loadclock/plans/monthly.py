@@ -59,22 +59,18 @@ def run_monthly_report(tables: Tables, settings: Settings, out_root: str, fmt: s
     """Write the six report tables and the readiness list for the month;
     returns (table_name, n_rows) read back from what was written."""
     _, report = build_report(tables, settings)
-    folder = sinks.write_report(report, out_root, settings, fmt)
     readiness = Q.tenant_readiness(tables["tenants"], tables["routines"], settings.procedure_name)
-    sinks.write_csv(readiness, f"{folder}/TenantReadiness", single_file=True)
-    spark = tables.spark
-    counts = None
-    for name in list(report) + ["TenantReadiness"]:
-        path = f"{folder}/{name}"
-        if fmt == "csv" or name == "TenantReadiness":
-            df = spark.read.option("header", True).csv(path)
-        else:
-            df = spark.read.parquet(path)
-        part = df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+    paths = sinks.write_report(report, out_root, settings, fmt) | sinks.write_report(
+        {"TenantReadiness": readiness}, out_root, settings, "csv"
+    )
+    read = tables.spark.read.option("header", True)
+    counts = [
+        (read.csv(path) if path.endswith(".csv") else read.parquet(path)).agg(F.count("*").alias("n_rows")).select(
             F.lit(name).alias("table_name"), "n_rows", F.lit(path).alias("path")
         )
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+        for name, path in paths.items()
+    ]
+    return reduce(DataFrame.union, counts)
 
 
 def monthly_report(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +100,7 @@ def publish_targets(tables: Tables, store: str) -> DataFrame:
     targets left, tenants end up with none."""
     targets = M.checked_targets(tables["ola"]).select("frequency", "days")
     for row in P.active_tenants(tables["tenants"]).select("tenant").collect():
-        targets.write.mode("overwrite").parquet(f"{store}/tenant={slug(row['tenant'])}")
+        targets.write.mode("overwrite").parquet(sinks.partition_folder(tables.spark, store, tenant=row["tenant"]))
     return tables.spark.read.schema(TARGETS_SCHEMA).parquet(store).select("tenant", "frequency", "days")
 
 

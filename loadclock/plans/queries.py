@@ -9,6 +9,7 @@ scheduled run is configured with ``--conf`` rather than code changes.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from loadclock.operators import quality as Q
 from loadclock.operators import report as R
 from loadclock.settings import Settings, add_months
 from loadclock.sources import sinks
-from loadclock.sources.staging import materialize, stage_folder
+from loadclock.sources.staging import stage_folder
 from loadclock.sources.tables import Tables
 
 
@@ -383,11 +384,24 @@ def dedup_inventory(spark: SparkSession, root: str) -> DataFrame:
     return Q.dedup_inventory(Tables(spark, root)["inventory"])
 
 
+def quarantine(tables: Tables, store: str) -> tuple[DataFrame, Tables]:
+    """Part the logs into usable and rejected rows, both written under ``store``.
+
+    Returns the rejected rows with their reason, and the tables with usable rows only.
+    """
+    usable, rejected = {}, []
+    for name in schemas.LOG_TABLES:
+        good, bad = Q.split_valid(name, tables[name])
+        good.write.parquet(f"{store}/usable/{name}")
+        usable[name] = tables.spark.read.schema(good.schema).parquet(f"{store}/usable/{name}")
+        rejected.append(bad)
+    reduce(DataFrame.union, rejected).write.parquet(f"{store}/rejected")
+    return tables.spark.read.parquet(f"{store}/rejected"), tables.with_tables(**usable)
+
+
 def validate_inputs(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected log rows with their reason, as written to a quarantine table;
-    :func:`loadclock.operators.quality.split_valid` passes the others on."""
-    t = Tables(spark, root)
-    return materialize(Q.rejected_rows({n: t[n] for n in schemas.LOG_TABLES}), "quarantine")
+    """Rejected log rows with their reason; the others are passed on as they are."""
+    return quarantine(Tables(spark, root), stage_folder(spark.range(0), "quarantine"))[0]
 
 
 def catalog_gaps(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from loadclock import schemas
 from loadclock.settings import Settings
-from loadclock.sources.staging import materialize, temporary
+from loadclock.sources.staging import materialize, remove, temporary
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
@@ -31,11 +32,15 @@ def with_period(df: DataFrame, settings: Settings) -> DataFrame:
 STORED_FACT = StructType([*schemas.FACT.fields, StructField("period", DateType())])
 
 
+def partition_folder(spark: SparkSession, path: str, **values: str) -> str:
+    """Folder of one partition under ``path``, named as Spark names and reads it."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return "/".join([path.rstrip("/"), *(names.getPartitionPathString(name, value) for name, value in values.items())])
+
+
 def slice_folder(spark: SparkSession, path: str, tenant: str, settings: Settings) -> str:
     """Folder of one tenant's fact of the reported month in a stored fact."""
-    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    parts = (("tenant", tenant), ("period", str(settings.period_start)))
-    return "/".join([path.rstrip("/"), *(names.getPartitionPathString(name, value) for name, value in parts)])
+    return partition_folder(spark, path, tenant=tenant, period=str(settings.period_start))
 
 
 def write_slice(fact: DataFrame, path: str, tenant: str, settings: Settings) -> None:
@@ -73,24 +78,46 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").option("header", True).csv(path)
 
 
-def report_folder(root: str, settings: Settings) -> str:
-    """Folder of one month's report, named by its first and last day."""
-    return f"{root.rstrip('/')}/Tat_{settings.period_start}_{settings.period_end}"
+def write_csv_file(df: DataFrame, path: str) -> None:
+    """One CSV file with a header at exactly ``path``, for small, bounded tables.
+
+    The file is written beside it first and then takes its place at once.
+    """
+    spark, beside = df.sparkSession, f"{path}-{uuid.uuid4().hex[:12]}"
+    write_csv(df, beside, single_file=True)
+    fs, jvm = spark._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway
+    configuration = spark.sparkContext._jsc.hadoopConfiguration()
+    part = fs.Path(beside).getFileSystem(configuration).globStatus(fs.Path(f"{beside}/part-*"))[0].getPath()
+    options = jvm.new_array(fs.Options.Rename, 1)
+    options[0] = fs.Options.Rename.OVERWRITE
+    fs.FileContext.getFileContext(part.toUri(), configuration).rename(part, fs.Path(path), options)
+    remove(spark, beside)
+
+
+def period_name(settings: Settings) -> str:
+    """The reported month by its first and last day, for folders and files."""
+    return f"Tat_{settings.period_start}_{settings.period_end}"
+
+
+def report_path(root: str, name: str, settings: Settings, fmt: str = "parquet") -> str:
+    """Where a month's report table lies: a folder, or a CSV file named by period."""
+    folder = f"{root.rstrip('/')}/{period_name(settings)}"
+    return f"{folder}/{name}_{period_name(settings)}.csv" if fmt == "csv" else f"{folder}/{name}"
 
 
-def write_report(tables: Mapping[str, DataFrame], root: str, settings: Settings, fmt: str = "parquet") -> str:
-    """Write each report table under the month's folder; returns the folder.
+def write_report(tables: Mapping[str, DataFrame], root: str, settings: Settings, fmt: str = "parquet") -> dict[str, str]:
+    """Write each report table of the month; returns their paths by name.
 
     Report tables are small (one row per tenant or frequency), so CSV
     output is written as one file per table for mailing.
     """
-    folder = report_folder(root, settings)
+    paths = {name: report_path(root, name, settings, fmt) for name in tables}
     for name, df in tables.items():
         if fmt == "csv":
-            write_csv(df, f"{folder}/{name}", single_file=True)
+            write_csv_file(df, paths[name])
         else:
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
-    return folder
+            df.write.mode("overwrite").parquet(paths[name])
+    return paths
 
 
 def publish_table(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None) -> None:
