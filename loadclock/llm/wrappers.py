@@ -34,7 +34,8 @@ from loadclock.llm import scan
 from loadclock.sources.staging import materialize
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|button)\b.*?(?:</\1\s*>|$)"
+    r"<!--.*?(?:-->|$)|<svg(?=[\s/])(?:[^<>\"']|\"[^\"]*\"|'[^']*')*/>"
+    r"|<(script|style|noscript|template|svg|iframe|textarea|select|button)(?=[\s/>]).*?(?:</\1\s*>|$)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?][^>]*>",
     re.S | re.I,
 )
@@ -58,6 +59,12 @@ TEMPLATE_WORDS = set(
     "notices alert popup modal newsletter subscribe share sharing social related recommended comment comments respond "
     "discussion form search login signup pagination pager toolbar hidden".split()
 )
+#: Words that go with them in the name of such an element inside an article.  Other
+#: words, as in "notice-period", make it a name of the article's own.
+COMPANION_WORDS = set(
+    "area articles bar block box button buttons container content form group inner item items left link links list inline "
+    "module more panel posts right row section site slot top bottom unit us widget wrap wrapper".split()
+)
 COMMENT_WORDS = {"comment", "comments", "hidden"}
 COMMENT_MARK = re.compile(r"\.comments?\b")
 
@@ -114,7 +121,8 @@ def read_page(source: str) -> Page:
         elif name not in VOID:
             if stack and stack[-1].split(".")[0] in CLOSES.get(name, set()) | {"p"}:
                 close(len(stack) - 1)
-            element = name + _marks(name, token[4])
+            inside = any(element.split(".")[0] in ("article", "main") for element in stack)
+            element = name + _marks(name, token[4], inside)
             stack.append(element)
             page.stream.append(element)
     parts.append(source[at:])
@@ -123,11 +131,17 @@ def read_page(source: str) -> Page:
     return page
 
 
-def _marks(name: str, attributes: str) -> str:
-    """The element's template words, which tell its slots from others."""
+def _marks(name: str, attributes: str, inside: bool) -> str:
+    """The element's template words, which tell its slots from others.
+
+    ``inside`` an article or main element, only names made of such words count.
+    """
     words = set()
     for match in _ATTRIBUTE.finditer(attributes):
-        words.update(re.findall(r"[a-z]+", (match[2] or match[3] or match[4] or match[5] or "").lower()))
+        for value in (match[2] or match[3] or match[4] or match[5] or "").lower().split():
+            found = set(re.findall(r"[a-z]+", value))
+            if not inside or found <= TEMPLATE_WORDS | COMPANION_WORDS:
+                words |= found
     if name in ("html", "body"):
         return ""
     known = COMMENT_WORDS if name in ("main", "article") else TEMPLATE_WORDS

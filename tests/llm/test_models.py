@@ -117,6 +117,21 @@ def test_copies_of_one_page_keep_their_text(spark):
     assert page_texts(spark, pages) == {i: "Title\nThe only story here" for i in range(5)}
 
 
+def test_article_text_survives_names_that_only_look_like_template(spark):
+    # Made-up pages: tags that begin like skipped ones, closed ones, and names of the article's own.
+    starts = [
+        "<svg width=1 />", "<svg-icon name='a/b'></svg-icon>", "<button-group><i>.</i></button-group>", "<svg><path d='M0'/></svg>",
+    ]
+    named = [
+        "<p class='notice-period'>Text</p>", "<div class='story-share-price'>Text</div>", "<div id='search-results'>Text</div>",
+        "<p class='lead'>Text</p><div class='share-buttons box'>Tweet</div>", "<p>Text</p><div class='newsletter signup-form'>Mail</div>",
+    ]
+    bodies = [start + "<p>Text</p>" for start in starts] + named
+    pages = [(i, f"https://{i}.example/", f"<article>{body}</article>") for i, body in enumerate(bodies)]
+    expected = {i: ".\nText" if i == 2 else "Text" for i in range(len(bodies))}
+    assert page_texts(spark, pages) == expected
+
+
 def test_pipeline_takes_documents_with_odd_rows(spark, documents):
     bench = spark.createDataFrame([(1, "nothing of this is in the documents at all today")], "item_id long, text string")
     docs = documents
