@@ -144,20 +144,27 @@ def longest_ways(links: DataFrame) -> DataFrame:
     without branches, or with mere short cuts, takes a number of rounds that grows
     with the logarithm of its length.
     """
+    known, waiting = settle_ways(links)
+    if waiting is not None:
+        raise LineageCycleError([r["tenant"] for r in waiting.select("tenant").distinct().collect()])
+    longest = known.groupBy("tenant", "target").agg(F.min(_longest_first()).alias("best"))
+    return longest.select("tenant", "target", (-F.col("best.neg")).alias("length"), F.col("best.root").alias("root"))
+
+
+def settle_ways(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The whole ways to settled paths, and the ways to all others, if there are any:
+    those paths lie on a cycle or behind one."""
     state = links.select("tenant", "target", F.col("source").alias("via"), F.lit(1).alias("length"), "root")
     settled: list[DataFrame] = []
     while True:
         state = materialize(_settle(state), f"lineage-round-{len(settled) + 1}")
         counts = state.agg(F.count_if("settled").alias("settled"), F.count("via").alias("waiting")).first()
         if not counts["waiting"]:
-            known = reduce(DataFrame.union, [*settled, state.drop("settled")])
-            longest = known.groupBy("tenant", "target").agg(F.min(_longest_first()).alias("best"))
-            return longest.select("tenant", "target", (-F.col("best.neg")).alias("length"), F.col("best.root").alias("root"))
+            return reduce(DataFrame.union, [*settled, state.drop("settled")]), None
         if settled and not counts["settled"]:
-            tenants = state.where("via is not null").select("tenant").distinct()
-            raise LineageCycleError([r["tenant"] for r in tenants.collect()])
+            return reduce(DataFrame.union, settled), state.where("via is not null").drop("settled")
         settled.append(state.where("settled").drop("settled"))
-        state = materialize(_look_back(state.where("not settled").drop("settled")), "lineage-stretches")
+        state = materialize(look_back(state.where("not settled").drop("settled")), "lineage-stretches")
 
 
 def _longest_first() -> Column:
@@ -187,7 +194,7 @@ def _settle(state: DataFrame) -> DataFrame:
     return moved.union(whole)
 
 
-def _look_back(state: DataFrame) -> DataFrame:
+def look_back(state: DataFrame) -> DataFrame:
     """Start ways from paths with a single source at that source."""
     waits = F.col("via").isNotNull()
     single = state.groupBy("tenant", "target").agg(
