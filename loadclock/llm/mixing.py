@@ -184,7 +184,10 @@ def mix_sizes(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> D
 
 
 def mix_documents(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
-    """The rows that the mix takes, with ``copies`` as their last column."""
+    """The rows that the mix takes, with ``copies`` as their last column.
+
+    A column of that name in ``documents`` is replaced.
+    """
     chosen = choose(materialize(_sized(documents, [F.col("doc_id")]), "sizes"), weights)
     rows = _sized(documents, [F.struct("*").alias("row")]).drop("source")
     taken = rows.join(chosen.select("mark", "size", "whole", "cut"), ["mark", "size"]).withColumn("_copies", _copies())

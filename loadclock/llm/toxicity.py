@@ -49,11 +49,26 @@ LOOK_ALIKES = {
 }
 
 
+#: Beyond this point no letter stands for a Latin one.
+_LAST_LETTER = 0x20000
+
+
+@cache
+def _invisible() -> dict[int, None]:
+    """Accents that stand alone, and signs without a shape, such as soft hyphens."""
+    return {point: None for point in range(128, _LAST_LETTER) if unicodedata.category(chr(point)) in ("Mn", "Me", "Cf")}
+
+
+def visible(text: str) -> str:
+    """``text`` without characters that only part or decorate its letters."""
+    return text if text.isascii() else text.translate(_invisible())
+
+
 @cache
 def _folding() -> dict[int, str]:
     """One character for one: the plain letter that each stands for."""
     table = {}
-    for point in range(128, 0x10000):
+    for point in range(128, _LAST_LETTER):
         base = unicodedata.normalize("NFKD", chr(point))[:1].lower()
         base = LOOK_ALIKES.get(base, base)
         if len(base) == 1 and base != chr(point):
@@ -90,6 +105,7 @@ class Lexicon:
 
     def density(self, text: str, automaton: ahocorasick.Automaton | None) -> float:
         """Weights of the stems in a text, against the logarithm of its length."""
+        text = visible(text)
         if automaton is None or not text:
             return 0.0
         hits, excused = [], []
@@ -108,7 +124,7 @@ def _different(texts: list[tuple[bytes, int]]) -> list[tuple[list[str], int]]:
     seen: set[int] = set()
     kept = []
     for text, label in texts:
-        words = _WORD.findall(fold(text.decode("utf-8", "replace")))
+        words = _WORD.findall(fold(visible(text.decode("utf-8", "replace"))))
         triples = {zlib.crc32(" ".join(words[i : i + 3]).encode()) for i in range(max(1, len(words) - 2))}
         marks = {min(triples), max(triples)}
         if seen.isdisjoint(marks):

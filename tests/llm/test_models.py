@@ -55,7 +55,8 @@ def test_lexicon_sees_through_disguises():
     texts += [(text.encode(), 0) for text in ("we love the blarg festival", "tickets for a blarg festival are sold out now")]
     lexicon = toxicity.learn(texts)
     found = lexicon.automaton()
-    for text in ("you BLARG!", "you bl4rg", "you blаrg", "blargs"):
+    disguised = ("you 𝐛𝐥𝐚𝐫𝐠", "you bla\u0301rg", "you bl\u200barg", "you \xadbla\xadrg")
+    for text in ("you BLARG!", "you bl4rg", "you blаrg", "blargs", *disguised):
         assert lexicon.density(text, found) > 0, text
     for text in ("you are", "unblarg", "at the blarg festival", ""):
         assert lexicon.density(text, found) == 0, text
