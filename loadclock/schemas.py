@@ -7,6 +7,7 @@ in a producer's file layout fails at the scan instead of deep inside a join.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     IntegerType,
@@ -57,6 +58,9 @@ LOAD_LOG = _schema(
 )
 RELAY_LOG = STEP_LOG
 LATE_LOADS = StructType([*LOAD_LOG.fields, StructField("delivered_at", T)])
+LOAD_EXTRACTS = _schema(
+    ("extract_id", L), ("tenant", S), ("file_name", S), ("encoding", S), ("content", BinaryType()), ("delivered_at", T),
+)
 EXPORT_FILES = _schema(("export_id", L), ("folder", S), ("file_name", S), ("body", S))
 
 SOURCES: dict[str, StructType] = {
@@ -72,6 +76,7 @@ SOURCES: dict[str, StructType] = {
     "load_log": LOAD_LOG,
     "relay_log": RELAY_LOG,
     "late_loads": LATE_LOADS,
+    "load_extracts": LOAD_EXTRACTS,
     "export_files": EXPORT_FILES,
 }
 
