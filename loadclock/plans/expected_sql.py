@@ -27,6 +27,7 @@ def render(sql: str, settings: Settings) -> str:
         .replace("{inv_lo}", ts(settings.lookback_ts(settings.inventory_lookback_days)))
         .replace("{step_lo}", ts(settings.lookback_ts(settings.step_lookback_days)))
         .replace("{job_lo}", ts(settings.lookback_ts(settings.job_lookback_days)))
+        .replace("{as_of}", settings.as_of.isoformat())
         .replace("{from_date}", settings.period_start.isoformat())
         .replace("{to_date}", settings.period_end.isoformat())
         .replace("{alias}", old.replace("'", "''"))
@@ -401,6 +402,85 @@ g AS (
 SELECT * FROM g WHERE problem IS NOT NULL
 """
 
+# Counts the running loads at every start and every midnight.
+SERVER_LOAD_PEAKS_SQL = """
+WITH s AS (SELECT DISTINCT tenant, rtrim(lower(server_name)) AS k FROM tenants WHERE server_name IS NOT NULL),
+r AS (SELECT k, load_start AS a, load_end AS b FROM load_log JOIN s USING (tenant) WHERE load_end > load_start),
+m AS (
+  SELECT k, a AS moment FROM r
+  UNION SELECT k, unnest(generate_series(date_trunc('day', a) + INTERVAL 1 DAY, b - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) FROM r
+),
+n AS (SELECT m.k, moment, count(*) AS n FROM m JOIN r ON r.k = m.k AND a <= moment AND moment < b GROUP BY ALL),
+names AS (SELECT rtrim(lower(server_name)) AS k, min(server_name) AS server_name FROM tenants GROUP BY ALL)
+SELECT server_name, moment::DATE AS load_date, max(n) AS peak_loads, first(moment ORDER BY n DESC, moment) AS peak_at
+FROM n JOIN names USING (k) GROUP BY ALL
+"""
+
+TABLE_FRESHNESS_SQL = r"""
+WITH t AS (
+  SELECT tenant, rtrim(lower(database_name)) AS d, rtrim(lower(table_name)) AS t, database_name, table_name,
+    rtrim(replace(replace(replace(lower(regexp_extract(map_name, '[^\\]*$')), '.dtsx', ''), '.tf.xml', ''), '.map.xml', '')) AS k
+  FROM maps WHERE active AND table_name IS NOT NULL
+),
+names AS (SELECT tenant, d, t, min(database_name) AS database_name, min(table_name) AS table_name FROM t GROUP BY ALL),
+l AS (
+  SELECT tenant, load_end, replace(replace(lower(regexp_extract(map_name, '[^\\]*$')), '.dtsx', ''), '.tf.xml', '') AS part,
+    rtrim(CASE WHEN contains(map_name, '\') THEN part ELSE replace(part, '.map.xml', '') END) AS k
+  FROM load_log WHERE load_end < '{as_of}'
+),
+j AS (
+  SELECT x.tenant, d, t, load_end, date_diff('hour', lag(load_end) OVER (PARTITION BY x.tenant, d, t ORDER BY load_end), load_end) AS gap
+  FROM (SELECT DISTINCT tenant, d, t, k FROM t) x JOIN l ON l.tenant = x.tenant AND l.k = x.k
+)
+SELECT n.tenant, any_value(database_name) AS database_name, any_value(table_name) AS table_name, max(load_end) AS last_load,
+  date_diff('hour', max(load_end), TIMESTAMP '{as_of}') AS age_hours, max(gap) AS longest_gap_hours
+FROM names n LEFT JOIN j ON j.tenant = n.tenant AND j.t = n.t AND j.d IS NOT DISTINCT FROM n.d GROUP BY n.tenant, n.d, n.t
+"""
+
+# Follows every landed file to all files that steps made of it.
+LANDING_COHORTS_SQL = r"""
+WITH RECURSIVE e AS (
+  SELECT DISTINCT tenant, rtrim(lower(replace(in_folder, '{alias}', '{share}') || '\' || in_file_name)) AS s,
+    rtrim(lower(replace(out_folder, '{alias}', '{share}') || '\' || out_file_name)) AS d FROM step_log
+),
+f AS (
+  SELECT tenant, rtrim(lower(replace(path, '{alias}', '{share}'))) AS p,
+    min(CASE WHEN created_at > modified_at AND date_diff('day', modified_at, created_at) < 5 THEN modified_at ELSE created_at END) AS landed_at
+  FROM inventory WHERE upper(rtrim(stage)) = 'RAW' GROUP BY ALL
+),
+r AS (SELECT tenant, p, p AS q FROM f UNION SELECT r.tenant, p, d FROM r JOIN e ON e.tenant = r.tenant AND s = q WHERE d IS NOT NULL),
+v AS (SELECT tenant, unnest([file_name, source_name]) AS v, load_end FROM load_log),
+n AS (SELECT tenant, rtrim(replace(lower(regexp_extract(v, '[^\\]*$')), '_fixed.txt', '')) AS name, min(load_end) AS loaded_at FROM v GROUP BY ALL),
+g AS (SELECT r.tenant, p, min(loaded_at) AS loaded_at FROM r JOIN n ON n.tenant = r.tenant AND name = regexp_extract(q, '[^\\]*$') GROUP BY ALL)
+SELECT f.tenant, date_trunc('week', landed_at)::DATE AS week_start, count(*) AS n_files,
+  count(*) FILTER (loaded_at <= landed_at + INTERVAL 1 DAY) AS within_1_day,
+  count(*) FILTER (loaded_at <= landed_at + INTERVAL 5 DAY) AS within_5_days,
+  count(*) FILTER (loaded_at <= landed_at + INTERVAL 30 DAY) AS within_30_days, count(*) FILTER (loaded_at IS NULL) AS never_loaded
+FROM f LEFT JOIN g USING (tenant, p) GROUP BY ALL
+"""
+
+# Follows every loaded file back, one step at a time.
+FILE_HISTORY_SQL = r"""
+WITH RECURSIVE s AS (
+  SELECT tenant, function_name, started_at, rtrim(lower(replace(in_folder, '{alias}', '{share}') || '\' || in_file_name)) AS s,
+    rtrim(lower(replace(out_folder, '{alias}', '{share}') || '\' || coalesce(out_file_name, in_file_name))) AS d
+  FROM (SELECT * FROM step_log UNION ALL BY NAME SELECT * FROM relay_log)
+),
+a AS (
+  SELECT *, CASE WHEN length(rtrim(source_name)) > length(rtrim(file_name)) THEN source_name ELSE file_name END AS p
+  FROM load_log WHERE load_start BETWEEN '{start}' AND '{end}'
+),
+l AS (SELECT *, rtrim(lower(replace(p, '{alias}', '{share}'))) AS f FROM a WHERE NOT contains(lower(p), 'sunset')),
+r AS (
+  SELECT tenant, f, unnest([f, rtrim(replace(f, '_fixed.txt', ''))]) AS q FROM l
+  UNION SELECT r.tenant, f, s FROM r JOIN s ON s.tenant = r.tenant AND d = q WHERE s IS NOT NULL
+),
+i AS (SELECT tenant, rtrim(lower(replace(path, '{alias}', '{share}'))) AS q, created_at, stage FROM inventory)
+SELECT r.tenant, f AS file_path, 'landed' AS event, created_at AS happened_at, q AS path, stage AS detail FROM (SELECT DISTINCT * FROM r) r JOIN i USING (tenant, q)
+UNION SELECT r.tenant, f, 'step', started_at, q, function_name FROM r JOIN s ON s.tenant = r.tenant AND d = q
+UNION SELECT tenant, f, 'loaded', load_end, f, map_name FROM l
+"""
+
 
 def all_queries() -> dict[str, str]:
     """Query name to unrendered SQL."""
@@ -437,6 +517,10 @@ def all_queries() -> dict[str, str]:
         "late_inventory_records": LATE_INVENTORY_RECORDS_SQL,
         "validate_inputs": VALIDATE_INPUTS_SQL,
         "catalog_gaps": CATALOG_GAPS_SQL,
+        "server_load_peaks": SERVER_LOAD_PEAKS_SQL,
+        "table_freshness": TABLE_FRESHNESS_SQL,
+        "landing_cohorts": LANDING_COHORTS_SQL,
+        "file_history": FILE_HISTORY_SQL,
     }
 
 

@@ -9,7 +9,7 @@ import pandas as pd
 
 TABLES = (
     "tenants", "ola", "routines", "datasets", "dataset_details", "maps",
-    "inventory", "step_log", "job_log", "load_log", "export_files",
+    "inventory", "step_log", "job_log", "load_log", "relay_log", "export_files",
 )
 
 
