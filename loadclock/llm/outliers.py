@@ -38,6 +38,8 @@ PRIOR_WORDS = 60
 LEAST_SPREAD = [0.25, 0.06, 0.08, 0.08, 0.12, 0.10]
 #: Groups with fewer rows share one estimate for their language.
 LEAST_ROWS = 200
+#: Rows of one group that one task measures.
+TASK_ROWS = 10_000
 
 _symbol = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _mark = np.isin(np.arange(256), list(b"!\"#$%&'()*+/:;<=>?@[\\]^_`{|}~"))
@@ -127,7 +129,7 @@ def _fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             spread = square - np.outer(centre, centre) + np.diag(np.square(LEAST_SPREAD))
             centres.append(centre)
             inverses.append(np.linalg.inv(spread).ravel())
-        yield pd.DataFrame({"group": frame["group"], "centre": centres, "inverse": inverses})
+        yield pd.DataFrame({"group": frame["group"], "slots": frame["slots"], "centre": centres, "inverse": inverses})
 
 
 def _distance() -> Column:
@@ -138,29 +140,38 @@ def _distance() -> Column:
     return F.sqrt(F.greatest(sum(terms[1:], terms[0]), F.lit(0.0)))
 
 
+def _for_all_slots(table: DataFrame) -> DataFrame:
+    """Each group's row once for every slot that the group's vectors are dealt over."""
+    return table.withColumn("slot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1))).drop("slots")
+
+
 def robust_estimates(vectors: DataFrame) -> DataFrame:
-    """Centre and inverse covariance of each ``group`` of vectors ``x``."""
+    """Centre and inverse covariance of each ``group`` of vectors ``x``.
+
+    Vectors meet their group's figures by group and ``slot``, of which a group has
+    ``slots``, so that a large group is measured by many tasks.
+    """
     size = len(STATISTICS)
     moments = F.array(
         *(F.avg(F.col("x")[i]) for i in range(size)),
         *(F.avg(F.col("x")[i] * F.col("x")[j]) for i in range(size) for j in range(i, size)),
     )
     middle = vectors.groupBy("group").agg(
-        F.array(*(F.percentile_approx(F.col("x")[i], 0.5) for i in range(size))).alias("centre")
+        F.max("slots").alias("slots"), F.array(*(F.percentile_approx(F.col("x")[i], 0.5) for i in range(size))).alias("centre")
     )
     diagonal = [1 / v**2 if i == j else 0.0 for i, v in enumerate(LEAST_SPREAD) for j in range(size)]
     estimate = middle.withColumn("inverse", F.array(*map(F.lit, diagonal)))
     for _ in range(STEPS):
-        measured = vectors.join(estimate, "group").select("group", "x", _distance().alias("distance"))
-        nearest = measured.groupBy("group").agg(F.percentile_approx("distance", CORE).alias("most"))
-        core = measured.join(nearest, "group").where("distance <= most")
+        measured = vectors.join(_for_all_slots(estimate), ["group", "slot"]).select("group", "slot", "slots", "x", _distance().alias("distance"))
+        nearest = measured.groupBy("group").agg(F.max("slots").alias("slots"), F.percentile_approx("distance", CORE).alias("most"))
+        core = measured.join(_for_all_slots(nearest), ["group", "slot"]).where("distance <= most")
         estimate = materialize(
-            core.groupBy("group").agg(moments.alias("moments")).mapInPandas(
-                _fit, "group string, centre array<double>, inverse array<double>"
+            core.groupBy("group").agg(F.max("slots").alias("slots"), moments.alias("moments")).mapInPandas(
+                _fit, "group string, slots long, centre array<double>, inverse array<double>"
             ),
             "estimates",
         )
-    return estimate
+    return estimate.drop("slots")
 
 
 def _part(column: str) -> Column:
@@ -195,9 +206,13 @@ def fit_rules(counts: DataFrame) -> DataFrame:
     ]
     parts = passed.groupBy("part").agg(F.count("*").alias("rows"), F.first("lang").alias("lang"), *typical)
     group = F.when(F.col("rows") >= LEAST_ROWS, F.col("part")).otherwise(_part("lang"))
-    parts = materialize(parts.withColumn("group", group).drop("rows", "lang"), "parts")
-    vectors = materialize(passed.drop("lang").join(parts, "part").select("group", _vector().alias("x")), "vectors")
-    return materialize(parts.join(robust_estimates(vectors), "group").drop("group"), "rules", result=True)
+    parts = materialize(parts.withColumn("group", group).drop("lang"), "parts")
+    slots = parts.groupBy("group").agg(F.ceil(F.sum("rows") / TASK_ROWS).alias("slots"))
+    parts = materialize(parts.drop("rows").join(slots, "group"), "parts")
+    # The slots are stored with the vectors, so a repeated task finds the same ones.
+    slot = F.pmod(F.monotonically_increasing_id(), F.col("slots")).alias("slot")
+    vectors = materialize(passed.drop("lang").join(parts, "part").select("group", "slots", slot, _vector().alias("x")), "vectors")
+    return materialize(parts.drop("slots").join(robust_estimates(vectors), "group").drop("group"), "rules", result=True)
 
 
 def _verdict(counts: DataFrame, rules: DataFrame) -> DataFrame:

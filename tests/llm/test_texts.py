@@ -128,3 +128,14 @@ def test_token_counts_match_plain_longest_match(spark):
     frame = spark.createDataFrame([*enumerate([*texts, None, " ", ""])], "doc_id long, text string")
     found = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(frame, sorted(pieces)).collect()}
     assert found == {i: sum(greedy(w, pieces) for w in (t or "").split()) for i, t in enumerate([*texts, None, " ", ""])}
+
+
+def test_dividing_large_groups_changes_no_verdict(spark, monkeypatch):
+    documents = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
+
+    def verdicts():
+        return {r.doc_id: (r.kept, round(r.distance or 0, 6)) for r in outliers.judge(documents).collect()}
+
+    whole = verdicts()
+    monkeypatch.setattr(outliers, "TASK_ROWS", 7)
+    assert verdicts() == whole
