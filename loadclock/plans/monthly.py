@@ -342,27 +342,32 @@ def convert_line_endings(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------ late-load upserts
 
 
-def upsert_late_loads(stored: DataFrame, tables: Tables, settings: Settings, new_loads: DataFrame) -> DataFrame:
+def upsert_late_loads(
+    stored: DataFrame, tables: Tables, settings: Settings, new_loads: DataFrame, deepest: DataFrame | None = None
+) -> DataFrame:
     """Merge newly logged loads into a stored month fact.
 
     ``tables`` already holds every load (old and new).  New loads can also
     change which file a step without a logged output is taken to have written.
     So the files named by new loads, and those whose repaired step appears,
     goes or changes, are rebuilt from all of their load rows; every other
-    stored row is kept as it is.  The result equals a full rebuild.
+    stored row is kept as it is.  The result equals a full rebuild.  ``deepest`` is
+    as for :func:`loadclock.operators.fact.turnaround`.
     """
     key = X.strip_token_key("file_path", settings.fixed_token)
     staged = FT.Staged.build(tables, settings)
     earlier = tables["load_log"].join(new_loads.select("load_id").distinct(), "load_id", "left_anti")
     before = P.collapse_loads(P.only_active(earlier, tables["tenants"]), settings)
-    after = materialize(staged.repaired(settings), "repaired")
-    deepest = LN.lineage_deepest(staged.lineage(settings))
-    old = materialize(LN.repair_outputs(deepest, before, settings), "repaired-before")
+    staged._deepest = deepest
+    # Loads change nothing but the outputs of broken steps.
+    broken = F.coalesce(LN.is_broken(settings), F.lit(False))
+    after = materialize(LN.repair_outputs(staged.deepest().where(broken), staged.loads, settings), "repaired")
+    old = materialize(LN.repair_outputs(staged.deepest().where(broken), before, settings), "repaired-before")
     changed = after.exceptAll(old).union(old.exceptAll(after)).select("tenant", X.text_key("out_path").alias("_k"))
     touched = materialize(
         P.period_loads(new_loads, settings).select("tenant", key.alias("_k")).union(changed).distinct(), "touched"
     )
-    staged.repair_candidates = staged.loads
+    staged.repaired_steps = staged.deepest().where(~broken).union(after)
     staged.loads = staged.loads.withColumn("_k", key).join(touched, ["tenant", "_k"], "left_semi").drop("_k")
     fresh = FT.fact_columns(FT.fact_rows(staged, settings), settings).select(*schemas.FACT_COLUMNS)
     kept = stored.withColumn("_k", key).join(touched, ["tenant", "_k"], "left_anti").drop("_k")

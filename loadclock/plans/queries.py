@@ -103,7 +103,7 @@ def repair_outputs(spark: SparkSession, root: str) -> DataFrame:
     """Deepest lineage with missing outputs filled from loaded paths."""
     tables, settings = _run(spark, root)
     steps = P.prepare_steps(tables["step_log"], settings)
-    deepest = LN.lineage_deepest(LN.deepest_chains(steps))
+    deepest = LN.deepest_steps(steps)
     return LN.repair_outputs(deepest, P.collapse_loads(tables["load_log"], settings), settings)
 
 

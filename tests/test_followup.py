@@ -79,6 +79,10 @@ def test_facts_compare_with_repeats(spark):
 def test_layers_give_the_deepest_rows_of_the_full_trace(spark, pairs):
     steps = edges(spark, pairs)
     assert found(LN.lineage_deepest(LN.deepest_chains(steps)), "*") == found(LN.lineage_deepest(LN.trace_lineage(steps)), "*")
+    # Copies of a step that only differ in case, age or function leave one row.
+    others = steps.withColumns({"function_name": F.lit("A"), "in_path": F.upper("in_path"), "in_file_size": F.lit(0).cast("long")})
+    steps = steps.union(others).union(steps.withColumn("in_file_name", F.lit("0")))
+    assert found(LN.deepest_steps(steps), "*") == found(LN.lineage_deepest(LN.trace_lineage(steps)), "*")
 
 
 def test_layers_on_logged_steps_and_cycles(spark):

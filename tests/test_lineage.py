@@ -171,3 +171,20 @@ def test_deepest_chains_name_tenants_with_cycles(spark):
     with pytest.raises(LN.LineageCycleError, match="Loop Co") as error:
         LN.deepest_chains(straight.union(loops))
     assert error.value.tenants == ["Loop Co"]
+
+
+def test_patterns_search_shared_folders_once(spark, monkeypatch):
+    searched = []
+    search = LN._long_fragment_candidates
+    monkeypatch.setattr(LN, "_long_fragment_candidates", lambda runs, parts: searched.append(parts) or search(runs, parts))
+    names = [f"\\\\share\\a long folder name\\work\\sales_{i:09}.csv" for i in range(50)]
+    paths = spark.createDataFrame([("t", n) for n in names], "tenant string, path string")
+    wanted = ["SALES_000000007.csv", "name", "s_0", "%_%", "00000001_.csv", "none of these"]
+    patterns = spark.createDataFrame([("t", w) for w in wanted], "tenant string, pattern string")
+    got = sorted((r.pattern, r.path) for r in LN.substring_matches(patterns, paths).collect())
+    tests = {
+        wanted[0]: lambda n: n.endswith("sales_000000007.csv"), wanted[4]: lambda n: "_00000001" in n[:-5],
+        wanted[5]: lambda n: False,
+    }
+    assert got == sorted((w, n) for w in wanted for n in names if tests.get(w, lambda n: True)(n))
+    assert searched[0].count() == len(names) + 1
