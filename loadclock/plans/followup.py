@@ -76,10 +76,11 @@ def upsert_matches_rebuild(spark: SparkSession, root: str) -> DataFrame:
     rebuild from all loads."""
     tables, settings = _run(spark, root)
     store = stage_folder(spark.range(0), "fact-store")
-    stored = sinks.write_fact(FT.turnaround(tables, settings), store, settings)
+    deepest = FT.Staged.build(tables, settings).deepest()
+    stored = sinks.write_fact(FT.turnaround(tables, settings, deepest=deepest), store, settings)
     logged = tables["load_log"]
     late = tables["late_loads"].drop("delivered_at").dropDuplicates(["load_id"]).join(logged, "load_id", "left_anti")
     late = materialize(late.select(*logged.columns), "late-loads")
     everything = tables.with_tables(load_log=logged.union(late))
-    merged = sinks.write_fact(monthly.upsert_late_loads(stored, everything, settings, late), store, settings)
-    return U.compare_facts(merged, materialize(FT.turnaround(everything, settings), "rebuilt-fact"))
+    merged = sinks.write_fact(monthly.upsert_late_loads(stored, everything, settings, late, deepest), store, settings)
+    return U.compare_facts(merged, materialize(FT.turnaround(everything, settings, deepest=deepest), "rebuilt-fact"))
