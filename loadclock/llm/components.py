@@ -24,10 +24,20 @@ GROWTH = 32
 
 
 def shared_buckets(buckets: DataFrame) -> DataFrame:
-    """The members (key, id, place) of every bucket that holds two ids or more."""
-    members = buckets.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("id")))
-    members = members.withColumn("members", F.count("*").over(Window.partitionBy("key")))
-    return materialize(members.where("members > 1").select("key", "id", "place"), "buckets")
+    """The members (key, id, place, first) of every bucket (key, id) that holds two ids or more.
+
+    ``first`` is the member in the first place.  Further columns of ``buckets`` belong
+    to the key and are kept.  Close copies share many buckets; of those with the same
+    members one is kept, under a key made from them.
+    """
+    kinds = [c for c in buckets.columns if c not in ("key", "id")]
+    whole, ordered = Window.partitionBy("key"), Window.partitionBy("key").orderBy("id")
+    members = buckets.withColumns({
+        "place": F.row_number().over(ordered), "first": F.first("id").over(ordered),
+        "members": F.count("*").over(whole), "same": F.bit_xor(F.xxhash64("id")).over(whole),
+    })
+    members = members.where("members > 1").select(F.xxhash64("same", "members", *kinds).alias("key"), "id", "place", "first", *kinds)
+    return materialize(members.distinct(), "buckets")
 
 
 #: Fewest words of 64 bits in a parity sketch.
@@ -71,27 +81,34 @@ def can_be_alike(threshold: float) -> Column:
     return sizes & (apart * (1 + threshold) <= (F.col("x.size") + F.col("y.size")) * (1 - threshold) + 1e-6)
 
 
-def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame], possible: Column) -> DataFrame:
+def linked_groups(
+    members: DataFrame, details: DataFrame, verify: Callable[[DataFrame], DataFrame], possible: Column
+) -> DataFrame:
     """(id, component) of the linked ids among those that share a bucket.
 
-    ``members`` comes from :func:`shared_buckets`, with any further columns;
-    ``possible`` tells by the columns of two members, x and y, whether they can
-    link at all, and ``verify`` keeps the pairs (a, b) that truly link.  In the
-    first round every member of a bucket is compared with its first member only.  Later rounds take the next members
-    in turn, against those later members that are not yet in the same
-    component, and buckets that have become one component are left out.  So
-    every pair of a bucket is either tested or already connected, and a large
-    bucket of alike members costs one comparison each.
+    ``members`` comes from :func:`shared_buckets`; ``details`` describes each id, and
+    shares with it the further columns of ``members``.  ``possible`` tells by the
+    details of two members, x and y, whether they can link at all, and ``verify``
+    keeps the pairs (a, b) that truly link.  In the first round every member of a
+    bucket is compared with its first member only, and once however many buckets
+    they share.  Later rounds take the next members in turn, against those later
+    members that are not yet in the same component, and buckets that have become
+    one component are left out.  So every pair of a bucket is either tested or
+    already connected, and a large bucket of alike members costs one comparison each.
     """
-    start, end = 1, 2
-    tried = groups = None
+    kinds = [c for c in members.columns if c not in ("key", "id", "place", "first")]
+    about = F.struct(*(c for c in details.columns if c not in ("id", *kinds)))
+    pairs = members.where("place > 1").select(F.col("first").alias("a"), F.col("id").alias("b"), *kinds).distinct()
+    for end, name in (("a", "x"), ("b", "y")):
+        pairs = pairs.join(details.select(F.col("id").alias(end), *kinds, about.alias(name)), [end, *kinds])
+    pairs = pairs.where(possible).select("a", "b").distinct()
+    members, tried, groups, start, end = members.drop("first"), None, None, 1, 2
     while True:
-        first = members.where((F.col("place") >= start) & (F.col("place") < end))
-        pairs = first.alias("x").join(members.alias("y"), "key").where("x.place < y.place").where(possible)
         if groups is not None:
-            pairs = pairs.where("x.component <> y.component")
-        pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-        if tried is not None:
+            first = members.where((F.col("place") >= start) & (F.col("place") < end))
+            pairs = first.alias("x").join(members.alias("y"), "key").where("x.place < y.place and x.component <> y.component")
+            pairs = pairs.where(possible)
+            pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "pairs")
         tried = pairs if tried is None else tried.union(pairs)
@@ -109,7 +126,8 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
             .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("place").alias("last"))
             .where((F.col("low") != F.col("high")) & (F.col("last") > end))
         )
-        before, members = members, materialize(placed.join(open_keys.select("key"), "key", "left_semi"), "buckets")
+        left = placed.join(open_keys.select("key"), "key", "left_semi")
+        before, members = members, materialize(left.join(details, ["id", *kinds]) if start == 1 else left, "buckets")
         if start > 1:  # the first members are the caller's
             discard(before)
         start, end = end, end * GROWTH

@@ -32,10 +32,13 @@ LEAST_CHARACTERS = 40
 #: word of six letters breaks five windows more than a window has characters, so wide
 #: ones would part short lines that differ in one word.  Long lines of one language
 #: share many narrow windows by chance.  Two lines are compared by the first width
-#: that both have; without one their lengths differ too much for near copies.
+#: that both have, or else by the narrow one.
 WINDOWS = ((5, LEAST_CHARACTERS, 160), (10, 112, 1 << 62))
 SLOTS, BANDS = 40, 10
 SIMILARITY = 0.75
+#: A long line that repeats itself can have as few different narrow windows as a line
+#: too short for wide ones.  With more than this it is like none of those.
+FEW_WINDOWS = int((WINDOWS[1][1] - WINDOWS[0][0]) / SIMILARITY)
 
 _EMPTY = np.uint64((1 << 64) - 1)
 
@@ -58,15 +61,31 @@ class _Lines:
         self.code = scan.stretch_hash(self.sums, start, end)
 
     def of_class(self, number: int, chosen: np.ndarray | None = None) -> np.ndarray:
-        """Which of the lines, or of the chosen ones, are compared by a width."""
+        """Which of the lines, or of the chosen ones, can be compared by a width."""
         _, least, end = WINDOWS[number]
         chosen = np.arange(len(self.at)) if chosen is None else chosen
         length = self.to[chosen] - self.at[chosen]
-        return chosen[(length >= least) & (length < end)]
-
-    def windows(self, chosen: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the character windows of some lines, and each line's number of them."""
+        fits = (length >= least) & (length < end)
+        if number == 0:
+            long = np.flatnonzero(length >= end)
+            fits[long[self._repeats_itself(chosen[long])]] = True
+        return chosen[fits]
+
+    def _repeats_itself(self, long: np.ndarray) -> np.ndarray:
+        """Places in ``long`` of the lines with at most ``FEW_WINDOWS`` different narrow windows."""
+        width, cells = WINDOWS[0][0], 4096
+        # Most lines show more than that near their start.
+        codes, count = self.windows(long, width, FEW_WINDOWS * 4 // 3)
+        seen = np.zeros((len(long), cells), bool)
+        seen[np.repeat(np.arange(len(long)), count), (codes % np.uint64(cells)).astype(np.int64)] = True
+        few = np.flatnonzero(np.count_nonzero(seen, axis=1) <= FEW_WINDOWS)
+        row, _ = _distinct_windows(*self.windows(long[few], width))
+        return few[scan.per_row(row, len(few)) <= FEW_WINDOWS]
+
+    def windows(self, chosen: np.ndarray, width: int, first: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all or the first character windows of some lines, and each line's number of them."""
         count = self.to[chosen] - self.at[chosen] - width + 1
+        count = count if first is None else np.minimum(count, first)
         begin = np.cumsum(count) - count
         at = np.arange(count.sum()) + np.repeat(self.at[chosen] - begin, count)
         return scan.stretch_hash(self.sums, self.characters[at], self.characters[at + width]), count
@@ -212,7 +231,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
             lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("times"), F.min("keys").alias("keys")),
             "distinct-lines",
         )
-        members = components.shared_buckets(distinct.select(F.explode("keys").alias("key"), F.col("line").alias("id")))
+        buckets = distinct.select(F.explode("keys").alias("key"), F.col("line").alias("id"))
+        members = components.shared_buckets(buckets.withColumn("class", F.col("key").bitwiseAND(1)))
         wanted = (
             distinct.join(members.select(F.col("id").alias("line")).distinct(), "line", "left_semi")
             .groupBy(F.col("first.mark").alias("mark"))
@@ -224,16 +244,16 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
             ),
             "line-texts",
         )
-        members = members.withColumn("class", F.col("key").bitwiseAND(1)).join(chosen.drop("text"), ["id", "class"])
         line_texts = chosen.where("text is not null").select("id", "text")
 
         def verify(pairs: DataFrame) -> DataFrame:
             both = pairs.join(line_texts.toDF("a", "x"), "a").join(line_texts.toDF("b", "y"), "b")
-            short = F.greatest(F.char_length(F.col("x").cast("string")), F.char_length(F.col("y").cast("string"))) < WINDOWS[0][2]
-            width = F.when(short, WINDOWS[0][0]).otherwise(WINDOWS[1][0]).alias("width")
+            lengths = [F.char_length(F.col(c).cast("string")) for c in ("x", "y")]
+            narrow = (F.greatest(*lengths) < WINDOWS[0][2]) | (F.least(*lengths) < WINDOWS[1][1])
+            width = F.when(narrow, WINDOWS[0][0]).otherwise(WINDOWS[1][0]).alias("width")
             return both.select("a", "b", "x", "y", width).transform(scan.map_texts, _alike, "a long, b long")
 
-        groups = components.linked_groups(members, verify, components.can_be_alike(SIMILARITY))
+        groups = components.linked_groups(members, chosen.drop("text"), verify, components.can_be_alike(SIMILARITY))
         grouped = distinct.select("line", "first", "times").join(groups.withColumnRenamed("id", "line"), "line", "left")
         repeated = materialize(
             grouped.where("times > 1 or component is not null").withColumn("component", F.coalesce("component", "line")),

@@ -128,7 +128,6 @@ def _grouped_sets(documents: DataFrame, width: int, threshold: float) -> tuple[D
     sized = sketches.join(alike, "set_id", "left_semi").groupBy(F.col("set_id").alias("id")).agg(
         F.min("n_shingles").alias("size"), F.min("sketch").alias("sketch")
     )
-    members = shared.join(sized, "id")
     chosen = (
         texts.join(candidates.select("mark", "set_id"), "mark")
         .dropDuplicates(["set_id"])
@@ -144,7 +143,7 @@ def _grouped_sets(documents: DataFrame, width: int, threshold: float) -> tuple[D
         alike = F.col("shared") >= threshold * (F.size("x") + F.size("y") - F.col("shared"))
         return both.where(alike).select("a", "b")
 
-    groups = components.linked_groups(members, verify, components.can_be_alike(threshold))
+    groups = components.linked_groups(shared, sized, verify, components.can_be_alike(threshold))
     grouped = sets.select("set_id", "doc_id").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
     rows = sketches.select(
         "doc_id", "mark", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id")

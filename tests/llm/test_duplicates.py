@@ -81,12 +81,14 @@ def windows(line, width):
 
 
 def line_windows(x, y):
-    """Windows of two lines by the width that both have; lines without one are alike only as copies."""
+    """Windows of two lines by the first width that both have, or else the narrow one; short lines are alike only as copies."""
     if x == y:
         return {x}, {y}
     for width, least, end in line_dedup.WINDOWS:
         if min(len(x), len(y)) >= least and max(len(x), len(y)) < end:
             return windows(x, width), windows(y, width)
+    if min(len(x), len(y)) >= line_dedup.LEAST_CHARACTERS:
+        return windows(x, line_dedup.WINDOWS[0][0]), windows(y, line_dedup.WINDOWS[0][0])
     return {x}, {y}
 
 
@@ -135,6 +137,20 @@ def test_lines_with_one_changed_word_are_alike(spark):
     assert sorted(r.text for r in line_dedup.remove_repeated_lines(frame).collect()) == sorted(firsts)
 
 
+def test_long_lines_are_compared_with_short_ones_they_repeat(spark):
+    unit = "0123456789 one phrase over and over, "
+    texts = ["=" * 45, "=" * 500, (unit * 3)[:105], unit * 30, (unit * 3)[:105] + "".join(map(chr, range(0x4E00, 0x4E64)))]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.remove_repeated_lines(frame).collect()} == {0, 2, 4}
+
+
+def test_copies_that_share_many_buckets_are_compared_once(spark):
+    rows = [(key, i) for key in range(40) for i in range(50)] + [(99, 7), (99, 60), (100, 8)]
+    members = components.shared_buckets(spark.createDataFrame(rows, "key long, id long"))
+    assert members.count() == 52
+    assert {tuple(r) for r in members.select("first", "id").where("place > 1").collect()} == {(0, i) for i in range(1, 50)} | {(7, 60)}
+
+
 def test_odd_rows_keep_their_lines_and_columns(documents, empty):
     found = line_dedup.remove_repeated_lines(documents)
     assert found.schema == documents.schema
