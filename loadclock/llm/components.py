@@ -81,6 +81,20 @@ def can_be_alike(threshold: float) -> Column:
     return sizes & (apart * (1 + threshold) <= (F.col("x.size") + F.col("y.size")) * (1 - threshold) + 1e-6)
 
 
+def untested_pairs(members: DataFrame, start: int, end: int, possible: Column) -> DataFrame:
+    """(a, b) of the members in places ``start`` to before ``end`` and the later ones of their
+    buckets that are in other components and, by ``possible``, may link.
+
+    ``keys`` of ``members`` lists each one's buckets.  Close copies share many of them, and
+    the one with the smallest key lists the pair.
+    """
+    first = members.where((F.col("place") >= start) & (F.col("place") < end))
+    pairs = first.alias("x").join(members.alias("y"), "key").where("x.place < y.place and x.component <> y.component")
+    # Lists of buckets are compared last, since that takes longest.
+    pairs = pairs.where(possible & (F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")))
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+
+
 def linked_groups(
     members: DataFrame, details: DataFrame, verify: Callable[[DataFrame], DataFrame], possible: Column
 ) -> DataFrame:
@@ -102,16 +116,11 @@ def linked_groups(
     for end, name in (("a", "x"), ("b", "y")):
         pairs = pairs.join(details.select(F.col("id").alias(end), *kinds, about.alias(name)), [end, *kinds])
     pairs = pairs.where(possible).select("a", "b").distinct()
-    members, tried, groups, start, end = members.drop("first"), None, None, 1, 2
+    members, groups, start, end = members.drop("first"), None, 1, 2
     while True:
         if groups is not None:
-            first = members.where((F.col("place") >= start) & (F.col("place") < end))
-            pairs = first.alias("x").join(members.alias("y"), "key").where("x.place < y.place and x.component <> y.component")
-            pairs = pairs.where(possible)
-            pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+            pairs = untested_pairs(members, start, end, possible).distinct()
         pairs = materialize(pairs, "pairs")
-        tried = pairs if tried is None else tried.union(pairs)
         found = materialize(verify(pairs), "found")
         if groups is None or not found.isEmpty():
             # Components so far stand for all links found before.
@@ -127,7 +136,10 @@ def linked_groups(
             .where((F.col("low") != F.col("high")) & (F.col("last") > end))
         )
         left = placed.join(open_keys.select("key"), "key", "left_semi")
-        before, members = members, materialize(left.join(details, ["id", *kinds]) if start == 1 else left, "buckets")
+        if start == 1:
+            shared = F.collect_list("key").over(Window.partitionBy("id", *kinds))
+            left = left.withColumn("keys", shared).join(details, ["id", *kinds])
+        before, members = members, materialize(left, "buckets")
         if start > 1:  # the first members are the caller's
             discard(before)
         start, end = end, end * GROWTH

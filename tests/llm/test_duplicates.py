@@ -151,6 +151,15 @@ def test_copies_that_share_many_buckets_are_compared_once(spark):
     assert {tuple(r) for r in members.select("first", "id").where("place > 1").collect()} == {(0, i) for i in range(1, 50)} | {(7, 60)}
 
 
+def test_pairs_are_listed_by_one_of_their_buckets(spark):
+    buckets = {1: [10, 11, 12, 13], 2: [10, 11, 12, 13, 14], 3: [11, 12, 14]}
+    keys = {i: [k for k, ids in buckets.items() if i in ids] for i in range(10, 15)}
+    rows = [(k, i, place, i, keys[i]) for k, ids in buckets.items() for place, i in enumerate(ids, 1)]
+    members = spark.createDataFrame(rows, "key long, id long, place int, component long, keys array<long>")
+    listed = [tuple(r) for start, end in ((1, 2), (2, 9)) for r in components.untested_pairs(members, start, end, F.lit(True)).collect()]
+    assert sorted(listed) == [(a, b) for a in range(10, 15) for b in range(a + 1, 15)]
+
+
 def test_odd_rows_keep_their_lines_and_columns(documents, empty):
     found = line_dedup.remove_repeated_lines(documents)
     assert found.schema == documents.schema
