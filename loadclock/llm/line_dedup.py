@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from loadclock.llm import components, scan
-from loadclock.sources.staging import materialize, temporary
+from loadclock.sources.staging import discard, materialize, temporary
 
 LEAST_CHARACTERS = 40
 #: Characters in a window, and the lengths of the lines compared by it.  A changed
@@ -231,10 +231,15 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
             lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("times"), F.min("keys").alias("keys")),
             "distinct-lines",
         )
+        # Keys take most of the space, so tables that hold them go once they were read.
+        places = materialize(lines.select("line", "mark", "number"), "line-places")
+        discard(lines)
         buckets = distinct.select(F.explode("keys").alias("key"), F.col("line").alias("id"))
         members = components.shared_buckets(buckets.withColumn("class", F.col("key").bitwiseAND(1)))
+        firsts = materialize(distinct.select("line", "first", "times"), "first-lines")
+        discard(distinct)
         wanted = (
-            distinct.join(members.select(F.col("id").alias("line")).distinct(), "line", "left_semi")
+            firsts.join(members.select(F.col("id").alias("line")).distinct(), "line", "left_semi")
             .groupBy(F.col("first.mark").alias("mark"))
             .agg(F.collect_list("line").alias("wanted"))
         )
@@ -254,7 +259,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
             return both.select("a", "b", "x", "y", width).transform(scan.map_texts, _alike, "a long, b long")
 
         groups = components.linked_groups(members, chosen.drop("text"), verify, components.can_be_alike(SIMILARITY))
-        grouped = distinct.select("line", "first", "times").join(groups.withColumnRenamed("id", "line"), "line", "left")
+        grouped = firsts.join(groups.withColumnRenamed("id", "line"), "line", "left")
         repeated = materialize(
             grouped.where("times > 1 or component is not null").withColumn("component", F.coalesce("component", "line")),
             "repeated-lines",
@@ -262,8 +267,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         stays = repeated.groupBy("component").agg(F.min("first").alias("stays"))
         gone = repeated.join(stays, "component").select("line", "stays")
         gone_lines = (
-            lines.select("line", "mark", "number")
-            .join(gone, "line")
+            places.join(gone, "line")
             .where((F.col("mark") != F.col("stays.mark")) | (F.col("number") != F.col("stays.number")))
             .groupBy("mark")
             .agg(F.collect_list("number").alias("numbers"))
