@@ -66,3 +66,13 @@ def test_spread_join_equals_a_plain_one(spark, plain_joins):
     plain = rows.alias("r").join(small.alias("s"), F.expr("r.tenant = s.tenant and r.k = s.n and r.id <> 7"), "left").select("r.*", "s.v")
     assert found.columns == plain.columns
     assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_a_small_side_leaves_the_many_rows_in_place(spark):
+    """What is left of a large table by a filter is known to be small only once it is stored."""
+    rows = spark.range(1000).select(F.lit("t").alias("tenant"), (F.col("id") % 5).alias("k"), "id")
+    small = spark.range(10_000_000).where("id < 3").select(F.lit("t").alias("tenant"), F.col("id").alias("n"), F.col("id").alias("v"))
+    found = spread.spread_join(rows, F.col("k"), small, "n", spread.heavy_keys(rows.select("tenant", F.col("k").alias("key"))), ("id",))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+    assert found.where("v is not null").count() == 600 and found.count() == 1000
