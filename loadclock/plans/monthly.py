@@ -357,7 +357,9 @@ def upsert_late_loads(
     key = X.strip_token_key("file_path", settings.fixed_token)
     staged = FT.Staged.build(tables, settings)
     earlier = tables["load_log"].join(new_loads.select("load_id").distinct(), "load_id", "left_anti")
-    before = P.collapse_loads(P.only_active(earlier, tables["tenants"]), settings)
+    # Both are read several times to find the files of steps without a logged output.
+    before = materialize(P.collapse_loads(P.only_active(earlier, tables["tenants"]), settings), "loads-before")
+    staged.loads = materialize(staged.loads, "loads")
     staged._deepest = deepest
     # Loads change nothing but the outputs of broken steps.
     broken = F.coalesce(LN.is_broken(settings), F.lit(False))
